@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from wattline.catalogue import CHANNELS, TOTAL, ap, rp
 from wattline.functions.timefn import floor_hour
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
+def one_hour() -> Column:
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def hourly_channel_mean(samples: DataFrame, keys: tuple[str, ...] = ("house", "appliance")) -> DataFrame:
@@ -44,11 +45,11 @@ def densify(hourly: DataFrame, keys: list[str], time_col: str, value_cols: list[
     """
     w = Window.partitionBy(*keys).orderBy(time_col)
     nxt = F.lead(time_col).over(w)
-    last_slot = F.coalesce(nxt - ONE_HOUR, F.col(time_col))
+    last_slot = F.coalesce(nxt - one_hour(), F.col(time_col))
     with_next = hourly.select(*keys, time_col, *value_cols, last_slot.alias("_last"))
     exploded = with_next.select(
         *keys, *value_cols, time_col,
-        F.explode(F.sequence(F.col(time_col), F.col("_last"), ONE_HOUR)).alias("_slot"),
+        F.explode(F.sequence(F.col(time_col), F.col("_last"), one_hour())).alias("_slot"),
     )
     present = F.col("_slot") == F.col(time_col)
     return exploded.select(

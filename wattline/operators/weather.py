@@ -16,7 +16,8 @@ from wattline.catalogue import CSV_MISSING_MARKERS, WEATHER_RAW_COLUMNS
 from wattline.functions.timefn import floor_hour, parse_clock
 from wattline.functions.units import digits_to_int, first_unsigned_decimal, is_missing_text
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
+def one_hour() -> Column:
+    return F.expr("INTERVAL 1 HOUR")
 
 # Typed clean-weather columns, in output order (after ``station``).
 CLEAN_COLUMNS = [
@@ -139,7 +140,7 @@ def expected_slots(raw: DataFrame, classes: tuple[str, ...] = ("under", "over"))
     parsed = parse_observations(with_day_class(raw).where(F.col("day_class").isin(list(classes))))
     t0 = parsed.groupBy(*DAY).agg(F.min("Datetime").alias("t0"))
     return t0.select(
-        *DAY, F.explode(F.sequence(F.col("t0"), F.col("t0") + F.expr("INTERVAL 23 HOURS"), ONE_HOUR)).alias("slot"))
+        *DAY, F.explode(F.sequence(F.col("t0"), F.col("t0") + F.expr("INTERVAL 23 HOURS"), one_hour())).alias("slot"))
 
 
 def reconcile_short_days(raw: DataFrame) -> DataFrame:
@@ -168,7 +169,7 @@ def weather_gap_report(raw: DataFrame) -> DataFrame:
     t0 = parsed.groupBy(*DAY, "day_class").agg(F.min("Datetime").alias("t0"))
     slots = t0.select(
         "station", "day_class",
-        F.explode(F.sequence(F.col("t0"), F.col("t0") + F.expr("INTERVAL 23 HOURS"), ONE_HOUR)).alias("Datetime"),
+        F.explode(F.sequence(F.col("t0"), F.col("t0") + F.expr("INTERVAL 23 HOURS"), one_hour())).alias("Datetime"),
     )
     short_seen = parsed.where(F.col("day_class") == "under").select("station", "Datetime").distinct()
     over_seen = (
@@ -192,7 +193,7 @@ def midnight_gap_audit(raw: DataFrame) -> DataFrame:
         "station",
         F.explode(F.sequence(
             F.col("_d").cast("timestamp_ntz"),
-            F.col("_d").cast("timestamp_ntz") + F.expr("INTERVAL 23 HOURS"), ONE_HOUR)).alias("slot"),
+            F.col("_d").cast("timestamp_ntz") + F.expr("INTERVAL 23 HOURS"), one_hour())).alias("slot"),
     )
     seen = parsed.select("station", floor_hour("Datetime").alias("slot")).distinct()
     return slots.join(seen, ["station", "slot"], "left_anti")

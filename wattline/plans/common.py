@@ -63,3 +63,55 @@ def merged_raw_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_clean_weather(spark: SparkSession, data_dir: str, keep_row_no: bool = False) -> DataFrame:
     return clean_weather(merged_raw_weather(spark, data_dir), keep_row_no=keep_row_no)
+
+
+# --- DuckDB statements of what the jobs return, over the input tables as views ---
+# They restate the rules in plain SQL for tests; meter time is Asia/Seoul (UTC+9).
+
+SAMPLES_CTE = r"""
+samples AS (
+  SELECT split_part(file_path, '/', 1) AS house,
+         strptime(split_part(file_path, '/', 2), '%Y%m%d')::DATE AS date,
+         regexp_extract(split_part(file_path, '/', 3), '^([^_]*)_', 1) AS channel_no,
+         CASE regexp_extract(split_part(file_path, '/', 3), '^([^_]*)_', 1)
+              WHEN '03' THEN 'fridge_1' WHEN '05' THEN 'fridge_2'
+              ELSE regexp_extract(split_part(file_path, '/', 3), '^[^_]*_([^.]*)\.', 1) END AS appliance,
+         epoch_ms(timestamp) + INTERVAL 9 HOUR AS ts,
+         CASE WHEN isnan(active_power) THEN NULL ELSE active_power END AS active_power,
+         CASE WHEN isnan(reactive_power) THEN NULL ELSE reactive_power END AS reactive_power,
+         file_path, timestamp
+  FROM meter_readings)"""
+
+HOURLY_CTE = SAMPLES_CTE + r""",
+hourly AS (
+  SELECT house, appliance, date_trunc('hour', ts) AS hour_start,
+         avg(active_power) AS ap_mean, avg(reactive_power) AS rp_mean, count(*) AS n_samples
+  FROM samples GROUP BY ALL)"""
+
+
+def _wide_cte() -> str:
+    from wattline.catalogue import CHANNELS
+
+    cols = ",\n    ".join(
+        f"max(CASE WHEN h.appliance = '{label}' THEN h.ap_mean END) AS ap_{suffix},\n"
+        f"    max(CASE WHEN h.appliance = '{label}' THEN h.rp_mean END) AS rp_{suffix}"
+        for label, suffix in CHANNELS)
+    return HOURLY_CTE + f""",
+span AS (SELECT house, min(hour_start) AS lo, max(hour_start) AS hi FROM hourly
+         WHERE appliance = 'total' GROUP BY house),
+grid AS (SELECT house, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS datetime FROM span),
+wide AS (
+  SELECT g.house, g.datetime,
+    {cols}
+  FROM grid g LEFT JOIN hourly h ON h.house = g.house AND h.hour_start = g.datetime
+  GROUP BY g.house, g.datetime)"""
+
+
+WIDE_CTE = _wide_cte()
+
+# Raw weather rows with their parsed time and station-day row count.
+WEATHER_PARSED_CTE = r"""
+parsed AS (
+  SELECT *, strptime(date || ' ' || obs_time, '%Y%m%d %I:%M %p') AS "Datetime",
+         count(*) OVER (PARTITION BY station, date) AS n_day
+  FROM weather_raw)"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattline.catalogue import FLAGGED, ap, flag
 from wattline.operators.features import add_on_off
-from wattline.plans.common import hourly, widened
+from wattline.plans.common import HOURLY_CTE, WIDE_CTE, hourly, widened
 from wattline.sources.tables import read_table
 
 
@@ -102,3 +102,65 @@ def monthly_energy_by_building_type(spark: SparkSession, data_dir: str) -> DataF
     return joined.groupBy("building_type", F.trunc("date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_house_days"), F.count_distinct("house").alias("n_houses"),
         F.avg("energy_kwh").alias("mean_daily_kwh"))
+
+
+DAILY_ENERGY_SQL = "WITH " + HOURLY_CTE + """
+SELECT house, hour_start::DATE AS date, sum(ap_mean) / 1000.0 AS energy_kwh, count(*) AS hours_with_data
+FROM hourly WHERE appliance = 'total' AND ap_mean IS NOT NULL GROUP BY ALL"""
+
+APPLIANCE_DAILY_ENERGY_SQL = "WITH " + HOURLY_CTE + """
+SELECT house, appliance, hour_start::DATE AS date, sum(ap_mean) / 1000.0 AS energy_kwh, count(*) AS hours_with_data
+FROM hourly WHERE ap_mean IS NOT NULL GROUP BY ALL"""
+
+HOURLY_LOAD_PROFILE_SQL = "WITH " + HOURLY_CTE + """
+SELECT house, appliance, hour(hour_start)::INT AS hour_of_day, avg(ap_mean) AS mean_w, count(*) AS n_hours
+FROM hourly WHERE ap_mean IS NOT NULL GROUP BY ALL"""
+
+WEEKDAY_WEEKEND_PROFILE_SQL = "WITH " + WIDE_CTE + """
+SELECT house, CASE WHEN dayofweek(datetime) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_type,
+       hour(datetime)::INT AS hour_of_day, avg(ap_total) AS mean_w, count(*) AS n_hours
+FROM wide WHERE ap_total IS NOT NULL GROUP BY ALL"""
+
+PEAK_HOUR_PER_DAY_SQL = "WITH " + WIDE_CTE + """
+SELECT house, datetime::DATE AS date, arg_max(datetime, (ap_total, -epoch(datetime))) AS peak_hour,
+       max(ap_total) AS peak_w
+FROM wide WHERE ap_total IS NOT NULL GROUP BY ALL"""
+
+APPLIANCE_ENERGY_SHARE_SQL = "WITH " + WIDE_CTE + """,
+long AS (
+  SELECT house, datetime, ap_total, unnest(['tv', 'washing_machine', 'rice_cooker', 'water_purifier',
+         'microwave', 'kimchi_fridge']) AS appliance,
+         unnest([ap_tv, ap_washing_machine, ap_rice_cooker, ap_water_purifier, ap_microwave,
+         ap_kimchi_fridge]) AS v
+  FROM wide)
+SELECT house, date_trunc('month', datetime)::DATE AS month, appliance, sum(v) AS appliance_wh,
+       sum(ap_total) AS total_wh, CASE WHEN sum(ap_total) <> 0 THEN sum(v) / sum(ap_total) END AS share
+FROM long WHERE ap_total IS NOT NULL AND v IS NOT NULL GROUP BY ALL"""
+
+APPLIANCE_DAILY_ON_HOURS_SQL = "WITH " + WIDE_CTE + """,
+long AS (
+  SELECT house, datetime, unnest(['tv', 'washing_machine', 'rice_cooker', 'water_purifier',
+         'microwave', 'kimchi_fridge']) AS appliance,
+         unnest([ap_tv, ap_washing_machine, ap_rice_cooker, ap_water_purifier, ap_microwave,
+         ap_kimchi_fridge]) AS v
+  FROM wide)
+SELECT house, datetime::DATE AS date, appliance, sum(CASE WHEN v > 15 THEN 1 ELSE 0 END)::BIGINT AS on_hours,
+       count(*) AS grid_hours
+FROM long GROUP BY ALL"""
+
+HOURLY_ANOMALIES_SQL = "WITH " + WIDE_CTE + """,
+s AS (
+  SELECT house, datetime, ap_total,
+         avg(ap_total) OVER (PARTITION BY house, hour(datetime)) AS mu,
+         stddev_pop(ap_total) OVER (PARTITION BY house, hour(datetime)) AS sigma
+  FROM wide WHERE ap_total IS NOT NULL)
+SELECT house, datetime, ap_total, mu, sigma, (ap_total - mu) / sigma AS z
+FROM s WHERE sigma > 0 AND abs(ap_total - mu) > 3 * sigma"""
+
+MONTHLY_ENERGY_BY_BUILDING_TYPE_SQL = "WITH " + HOURLY_CTE + """,
+days AS (
+  SELECT house, hour_start::DATE AS date, sum(ap_mean) / 1000.0 AS energy_kwh, count(*) AS n
+  FROM hourly WHERE appliance = 'total' AND ap_mean IS NOT NULL GROUP BY ALL)
+SELECT lower(trim(h.building_type)) AS building_type, date_trunc('month', d.date)::DATE AS month,
+       count(*) AS n_house_days, count(DISTINCT d.house) AS n_houses, avg(d.energy_kwh) AS mean_daily_kwh
+FROM days d JOIN households h ON h.house = d.house WHERE d.n = 24 GROUP BY ALL"""

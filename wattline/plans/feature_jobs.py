@@ -177,3 +177,114 @@ def temperature_sensitivity(spark: SparkSession, data_dir: str, min_days: int =
     return agg.where(F.col("n_days") >= min_days).select(
         "house", slope.alias("slope"), (F.col("_my") - slope * F.col("_mx")).alias("intercept"), r2.alias("r2"),
         "n_days")
+
+
+MISSING_PROFILE_SQL = """
+WITH long AS (
+  SELECT house, datetime::DATE AS date,
+         unnest(['ap_total', 'rp_total', 'ap_tv', 'rp_tv', 'ap_washing_machine', 'rp_washing_machine',
+                 'ap_rice_cooker', 'rp_rice_cooker', 'ap_water_purifier', 'rp_water_purifier', 'ap_microwave',
+                 'rp_microwave', 'ap_kimchi_fridge', 'rp_kimchi_fridge', 'temp_int', 'dew_point_int',
+                 'humidity_int', 'wind_speed_int', 'wind_gust_int', 'pressure_float']) AS column_name,
+         unnest([ap_total IS NULL, rp_total IS NULL, ap_tv IS NULL, rp_tv IS NULL, ap_washing_machine IS NULL,
+                 rp_washing_machine IS NULL, ap_rice_cooker IS NULL, rp_rice_cooker IS NULL,
+                 ap_water_purifier IS NULL, rp_water_purifier IS NULL, ap_microwave IS NULL, rp_microwave IS NULL,
+                 ap_kimchi_fridge IS NULL, rp_kimchi_fridge IS NULL, temp_int IS NULL, dew_point_int IS NULL,
+                 humidity_int IS NULL, wind_speed_int IS NULL, wind_gust_int IS NULL,
+                 pressure_float IS NULL]) AS is_null
+  FROM hourly_features)
+SELECT house, date, column_name, count(*) AS n_rows, count(*) FILTER (WHERE is_null) AS n_null,
+       CASE WHEN count(*) FILTER (WHERE is_null) = 0 THEN 'complete'
+            WHEN count(*) FILTER (WHERE is_null) = 24 THEN 'empty' ELSE 'partial' END AS day_class
+FROM long GROUP BY ALL"""
+
+FORWARD_FILL_DAY_SQL = """
+SELECT house, datetime, ap_total,
+       last_value(ap_total IGNORE NULLS) OVER (PARTITION BY house, datetime::DATE ORDER BY datetime
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ap_total_ffill
+FROM hourly_features"""
+
+BACKWARD_FILL_SERIES_SQL = """
+SELECT house, datetime, ap_total,
+       first_value(ap_total IGNORE NULLS) OVER (PARTITION BY house ORDER BY datetime
+         ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS ap_total_bfill
+FROM hourly_features"""
+
+DAY_OFFSET_VALUES_SQL = """
+SELECT f.house, f.datetime, f.ap_total, p.ap_total AS prev_day, n.ap_total AS next_day
+FROM hourly_features f
+LEFT JOIN hourly_features p ON p.house = f.house AND p.datetime = f.datetime - INTERVAL 1 DAY
+LEFT JOIN hourly_features n ON n.house = f.house AND n.datetime = f.datetime + INTERVAL 1 DAY"""
+
+LAG_FEATURES_SQL = """
+SELECT f.house, f.datetime, f.ap_total, d.ap_total AS lag_24h, w.ap_total AS lag_168h
+FROM hourly_features f
+LEFT JOIN hourly_features d ON d.house = f.house AND d.datetime = f.datetime - INTERVAL 24 HOUR
+LEFT JOIN hourly_features w ON w.house = f.house AND w.datetime = f.datetime - INTERVAL 168 HOUR"""
+
+ROLLING_24H_MEAN_SQL = """
+SELECT f.house, f.datetime, avg(g.ap_total) AS mean_24h, count(g.ap_total) AS n_24h
+FROM hourly_features f
+LEFT JOIN hourly_features g ON g.house = f.house AND g.datetime BETWEEN f.datetime - INTERVAL 23 HOUR AND f.datetime
+GROUP BY f.house, f.datetime"""
+
+SAVED_FLAG_DISAGREEMENT_SQL = """
+WITH long AS (
+  SELECT house, unnest(['tv', 'washing_machine', 'rice_cooker', 'water_purifier', 'microwave',
+                        'kimchi_fridge']) AS appliance,
+         unnest([i_tv, i_washing_machine, i_rice_cooker, i_water_purifier, i_microwave, i_kimchi_fridge]) AS saved,
+         unnest([ap_tv, ap_washing_machine, ap_rice_cooker, ap_water_purifier, ap_microwave,
+                 ap_kimchi_fridge]) AS power
+  FROM hourly_features)
+SELECT house, appliance, count(*) AS n_rows,
+       count(*) FILTER (WHERE saved IS DISTINCT FROM (coalesce(power > 15, false))::INT) AS n_disagree
+FROM long GROUP BY ALL"""
+
+FEATURE_CSV_ROUND_TRIP_SQL = "SELECT * FROM hourly_features"
+
+IMPUTE_ADJACENT_SQL = """
+WITH base AS (
+  SELECT f.house, f.datetime, f.datetime::DATE AS day, f.ap_total AS v, p.ap_total AS prev, n.ap_total AS nxt
+  FROM hourly_features f
+  LEFT JOIN hourly_features p ON p.house = f.house AND p.datetime = f.datetime - INTERVAL 1 DAY
+  LEFT JOIN hourly_features n ON n.house = f.house AND n.datetime = f.datetime + INTERVAL 1 DAY),
+s1 AS (
+  SELECT *, count(*) FILTER (WHERE v IS NULL) OVER (PARTITION BY house, day) AS miss,
+         last_value(v IGNORE NULLS) OVER (PARTITION BY house, day ORDER BY datetime
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS a,
+         min(CASE WHEN prev IS NULL THEN datetime END) OVER (PARTITION BY house, day) AS gap
+  FROM base),
+s2 AS (
+  SELECT *, first_value(CASE WHEN miss BETWEEN 1 AND 23 THEN a END IGNORE NULLS) OVER (PARTITION BY house
+           ORDER BY datetime ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS a2
+  FROM s1),
+s3 AS (
+  SELECT *, coalesce(v, CASE WHEN miss = 24 THEN (CASE WHEN prev IS NULL THEN nxt WHEN datetime < gap THEN prev END)
+                            ELSE a2 END) AS w
+  FROM s2),
+s4 AS (
+  SELECT *, last_value(w IGNORE NULLS) OVER (PARTITION BY house, day ORDER BY datetime
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wf
+  FROM s3)
+SELECT house, datetime, v AS ap_total,
+       first_value(wf IGNORE NULLS) OVER (PARTITION BY house ORDER BY datetime
+         ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS ap_total_filled
+FROM s4"""
+
+IMPUTE_NEAREST_DAY_SQL = """
+WITH base AS (
+  SELECT house, datetime, datetime::DATE AS day, hour(datetime) AS h, ap_total AS v,
+         count(ap_total) OVER (PARTITION BY house, datetime::DATE) AS nday
+  FROM hourly_features),
+obs AS (SELECT DISTINCT house, day, h, v FROM base WHERE v IS NOT NULL),
+donor AS (
+  SELECT b.house, b.datetime, arg_min(o.v, (abs(o.day - b.day), o.day)) AS dv
+  FROM base b JOIN obs o ON o.house = b.house AND o.h = b.h
+  WHERE b.nday = 0 GROUP BY b.house, b.datetime),
+w AS (SELECT b.*, coalesce(b.v, d.dv) AS w FROM base b LEFT JOIN donor d USING (house, datetime)),
+wf AS (SELECT *, last_value(w IGNORE NULLS) OVER (PARTITION BY house, day ORDER BY datetime
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wf FROM w)
+SELECT house, datetime, v AS ap_total,
+       first_value(wf IGNORE NULLS) OVER (PARTITION BY house ORDER BY datetime
+         ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS ap_total_filled
+FROM wf"""

@@ -7,7 +7,7 @@ the session's checkpoint storage and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.catalogue import CHANNELS, DEFAULT_TZ
@@ -16,7 +16,7 @@ from wattline.operators.features import add_calendar, add_on_off
 from wattline.operators.ranks import values_at_ranks
 from wattline.operators.resample import dense_hourly_grid as _dense
 from wattline.operators.sequence import latest_marked, with_previous
-from wattline.plans.common import hourly, samples, widened, work_dir
+from wattline.plans.common import HOURLY_CTE, SAMPLES_CTE, WIDE_CTE, hourly, samples, widened, work_dir
 from wattline.sources import meter
 from wattline.sources.tables import read_table
 
@@ -88,11 +88,15 @@ def on_off_indicator(spark: SparkSession, data_dir: str, threshold: float = 15.0
     return flagged.select("house", "datetime", *[c for c in flagged.columns if c.startswith("i_")])
 
 
-BAD_REASON = (
-    F.when(F.col("active_power").isNull() | F.isnan("active_power"), "missing")
-    .when(F.col("active_power") < 0, "negative")
-    .when(F.col("active_power") == 99999.99, "fault")
-)
+# Active power the meter writes when it faults.
+FAULT_VALUE_W = 99999.99
+
+
+def bad_reason() -> Column:
+    """Why a sample's active power is unusable, or NULL when it is usable."""
+    ap = F.col("active_power")
+    return (F.when(ap.isNull() | F.isnan(ap), "missing").when(ap < 0, "negative")
+            .when(ap == FAULT_VALUE_W, "fault"))
 
 
 def quarantine_bad_readings(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -101,7 +105,7 @@ def quarantine_bad_readings(spark: SparkSession, data_dir: str, tz: str = DEFAUL
     Bad means missing/NaN, negative, or the meter's fault value 99999.99. The
     counts per reason are written beside the quarantine table.
     """
-    readings = read_table(spark, data_dir, "meter_readings").withColumn("reason", BAD_REASON)
+    readings = read_table(spark, data_dir, "meter_readings").withColumn("reason", bad_reason())
     out = work_dir(spark, "quarantine")
     meter.write_staged(meter.label_samples(readings.where(F.col("reason").isNull()).drop("reason"), tz),
                        f"{out}/staged")
@@ -255,3 +259,121 @@ def approx_hourly_median_per_house(spark: SparkSession, data_dir: str, accuracy:
     w = widened(spark, data_dir).where(F.col("ap_total").isNotNull())
     return w.groupBy("house").agg(F.percentile_approx("ap_total", 0.5, accuracy).alias("median_w"),
                                   F.count(F.lit(1)).alias("n"))
+
+
+EPOCH_TO_LOCAL_SQL = """
+SELECT DISTINCT timestamp, epoch_ms(timestamp) + INTERVAL 9 HOUR AS ts FROM meter_readings"""
+
+HOURLY_CHANNEL_MEAN_SQL = "WITH " + HOURLY_CTE + """
+SELECT house, appliance, hour_start, ap_mean, rp_mean, n_samples FROM hourly"""
+
+DENSE_HOURLY_GRID_SQL = "WITH " + HOURLY_CTE + """,
+span AS (SELECT house, appliance, min(hour_start) AS lo, max(hour_start) AS hi FROM hourly GROUP BY ALL),
+grid AS (SELECT house, appliance, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour_start FROM span)
+SELECT g.house, g.appliance, g.hour_start, h.ap_mean, h.rp_mean
+FROM grid g LEFT JOIN hourly h USING (house, appliance, hour_start)"""
+
+WIDEN_CHANNELS_SQL = "WITH " + WIDE_CTE + """
+SELECT * FROM wide"""
+
+CALENDAR_FEATURES_SQL = "WITH " + WIDE_CTE + """
+SELECT house, datetime, datetime::DATE AS date, month(datetime)::INT AS month, day(datetime)::INT AS day,
+       hour(datetime)::INT AS hour
+FROM wide"""
+
+ON_OFF_INDICATOR_SQL = "WITH " + WIDE_CTE + """
+SELECT house, datetime,
+  (coalesce(ap_tv > 15, false))::INT AS i_tv,
+  (coalesce(ap_washing_machine > 15, false))::INT AS i_washing_machine,
+  (coalesce(ap_rice_cooker > 15, false))::INT AS i_rice_cooker,
+  (coalesce(ap_water_purifier > 15, false))::INT AS i_water_purifier,
+  (coalesce(ap_microwave > 15, false))::INT AS i_microwave,
+  (coalesce(ap_kimchi_fridge > 15, false))::INT AS i_kimchi_fridge
+FROM wide"""
+
+INGEST_METER_TREE_SQL = "WITH " + SAMPLES_CTE + """
+SELECT house, date, channel_no, appliance, ts, active_power, reactive_power FROM samples"""
+
+LOAD_STAGED_HOUSE_SQL = "WITH " + SAMPLES_CTE + """
+SELECT house, date, channel_no, appliance, ts, active_power, reactive_power FROM samples WHERE house = '00000'"""
+
+METER_PATH_COLUMNS_SQL = """
+SELECT DISTINCT file_path, split_part(file_path, '/', 1) AS house,
+       strptime(split_part(file_path, '/', 2), '%Y%m%d')::DATE AS date,
+       regexp_extract(split_part(file_path, '/', 3), '^([^_]*)_', 1) AS channel_no,
+       regexp_extract(split_part(file_path, '/', 3), '^[^_]*_([^.]*)\\.', 1) AS name,
+       CASE regexp_extract(split_part(file_path, '/', 3), '^([^_]*)_', 1)
+            WHEN '03' THEN 'fridge_1' WHEN '05' THEN 'fridge_2'
+            ELSE regexp_extract(split_part(file_path, '/', 3), '^[^_]*_([^.]*)\\.', 1) END AS appliance
+FROM meter_readings"""
+
+QUARANTINE_BAD_READINGS_SQL = """
+SELECT file_path, timestamp, active_power, reactive_power,
+       CASE WHEN active_power IS NULL OR isnan(active_power) THEN 'missing'
+            WHEN active_power < 0 THEN 'negative' WHEN active_power = 99999.99 THEN 'fault' END AS reason
+FROM meter_readings
+WHERE active_power IS NULL OR isnan(active_power) OR active_power < 0 OR active_power = 99999.99"""
+
+DUPLICATE_READINGS_SQL = """
+SELECT file_path, timestamp, count(*) AS n_rows,
+       count(DISTINCT (coalesce(active_power::VARCHAR, 'null'), coalesce(reactive_power::VARCHAR, 'null'))) AS n_versions
+FROM meter_readings GROUP BY ALL HAVING count(*) >= 2"""
+
+LATE_READINGS_SQL = "WITH " + SAMPLES_CTE + """
+SELECT file_path, timestamp, ts, date AS dir_date, ts::DATE AS sample_date,
+       trunc(epoch_ms(ts - date::TIMESTAMP) / 60000.0)::BIGINT AS minutes_off
+FROM samples WHERE ts::DATE <> date"""
+
+UNKNOWN_CHANNELS_SQL = "WITH " + SAMPLES_CTE + """
+SELECT house, channel_no, appliance, count(DISTINCT date) AS n_days, count(*) AS n_rows
+FROM samples
+WHERE appliance NOT IN ('total', 'TV', 'washing-machine', 'rice-cooker', 'water-purifier', 'microwave', 'kimchi-fridge')
+GROUP BY ALL"""
+
+METER_COVERAGE_REPORT_SQL = "WITH " + SAMPLES_CTE + """
+SELECT house, appliance, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS days_with_files,
+       (max(date) - min(date) + 1 - count(DISTINCT date))::BIGINT AS days_missing, count(*) AS n_rows
+FROM samples GROUP BY ALL"""
+
+READING_GAPS_SQL = "WITH " + SAMPLES_CTE + """,
+d AS (SELECT DISTINCT house, appliance, ts FROM samples),
+p AS (SELECT *, lag(ts) OVER (PARTITION BY house, appliance ORDER BY ts) AS prev FROM d)
+SELECT house, appliance, prev AS gap_start, ts AS gap_end, epoch_ms(ts - prev) / 60000.0 AS gap_minutes
+FROM p WHERE prev IS NOT NULL AND epoch_ms(ts - prev) / 60000.0 > 60"""
+
+SAMPLING_INTERVAL_REPORT_SQL = "WITH " + SAMPLES_CTE + """,
+d AS (SELECT DISTINCT house, appliance, date, ts FROM samples),
+p AS (SELECT *, epoch_ms(ts - lag(ts) OVER (PARTITION BY house, appliance, date ORDER BY ts)) / 1000.0 AS step FROM d),
+r AS (SELECT *, row_number() OVER (PARTITION BY house, appliance, date ORDER BY step) AS rk,
+             count(step) OVER (PARTITION BY house, appliance, date) AS n FROM p WHERE step IS NOT NULL)
+SELECT house, appliance, date, (max(n) + 1)::BIGINT AS n_samples,
+       max(CASE WHEN rk = (n + 1) // 2 THEN step END) AS median_step_s, max(step) AS max_step_s
+FROM r GROUP BY ALL"""
+
+STANDBY_POWER_SQL = "WITH " + SAMPLES_CTE + """,
+r AS (SELECT house, appliance, active_power,
+             row_number() OVER (PARTITION BY house, appliance ORDER BY active_power) AS rk,
+             count(*) OVER (PARTITION BY house, appliance) AS n
+      FROM samples WHERE active_power IS NOT NULL AND active_power >= 0)
+SELECT house, appliance, max(CASE WHEN rk = greatest(1, ceil(n * 5 / 100.0)) THEN active_power END) AS p05_w,
+       max(CASE WHEN rk = (n + 1) // 2 THEN active_power END) AS median_w, max(n) AS n
+FROM r GROUP BY ALL"""
+
+APPLIANCE_USAGE_SESSIONS_SQL = "WITH " + SAMPLES_CTE + """,
+d AS (SELECT DISTINCT file_path, timestamp, active_power, reactive_power FROM meter_readings),
+s AS (SELECT split_part(file_path, '/', 1) AS house,
+             CASE regexp_extract(split_part(file_path, '/', 3), '^([^_]*)_', 1)
+               WHEN '03' THEN 'fridge_1' WHEN '05' THEN 'fridge_2'
+               ELSE regexp_extract(split_part(file_path, '/', 3), '^[^_]*_([^.]*)\\.', 1) END AS appliance,
+             epoch_ms(timestamp) + INTERVAL 9 HOUR AS ts, active_power
+      FROM d WHERE active_power IS NOT NULL AND NOT isnan(active_power)),
+o AS (SELECT *, active_power > 15 AS on_,
+             lag(active_power > 15) OVER w AS prev_on, lag(ts) OVER w AS prev_ts
+      FROM s WHERE appliance <> 'total'
+      WINDOW w AS (PARTITION BY house, appliance ORDER BY ts, active_power)),
+m AS (SELECT *, CASE WHEN on_ AND (prev_ts IS NULL OR NOT prev_on OR ts - prev_ts > INTERVAL 10 MINUTE)
+                     THEN 1 ELSE 0 END AS start FROM o),
+g AS (SELECT *, sum(start) OVER (PARTITION BY house, appliance ORDER BY ts, active_power
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM m)
+SELECT house, appliance, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_samples, avg(active_power) AS mean_w
+FROM g WHERE on_ GROUP BY house, appliance, sid"""

@@ -9,7 +9,7 @@ from wattline.functions.timefn import parse_clock
 from wattline.functions.units import digits_to_int, first_unsigned_decimal, signed_decimal
 from wattline.operators import weather as wx
 from wattline.operators.features import one_hot
-from wattline.plans.common import merged_clean_weather, work_dir
+from wattline.plans.common import WEATHER_PARSED_CTE, merged_clean_weather, work_dir
 from wattline.sources import pages as pg
 from wattline.sources.meter import path_parts
 from wattline.sources.tables import read_table
@@ -207,3 +207,139 @@ def reference_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     no_weather = homes.where(F.col("station").isNotNull()).select("station").distinct().join(
         seen, "station", "left_anti").select(F.lit("no_weather").alias("issue"), F.col("station").alias("subject"))
     return no_household.unionByName(no_station).unionByName(no_weather).distinct()
+
+
+PARSE_CLOCK_SQL = """
+SELECT DISTINCT date, obs_time, strptime(date || ' ' || obs_time, '%Y%m%d %I:%M %p') AS "Datetime",
+       hour(strptime(date || ' ' || obs_time, '%Y%m%d %I:%M %p'))::INT AS hour,
+       minute(strptime(date || ' ' || obs_time, '%Y%m%d %I:%M %p'))::INT AS minute
+FROM weather_raw"""
+
+PARSE_UNIT_INTEGERS_SQL = """
+WITH t AS (SELECT unnest([temperature, dew_point, humidity, wind_speed, wind_gust]) AS text FROM weather_raw)
+SELECT DISTINCT text, try_cast(regexp_replace(text, '[^0-9]', '', 'g') AS BIGINT) AS value
+FROM t WHERE text IS NOT NULL"""
+
+PARSE_PRESSURE_SQL = r"""
+SELECT DISTINCT pressure AS text,
+       try_cast(regexp_extract(pressure, '(\d+\.\d*|\.\d+|\d+)', 1) AS DOUBLE) AS value
+FROM weather_raw WHERE pressure IS NOT NULL"""
+
+SIGNED_WEATHER_VALUES_SQL = r"""
+WITH t AS (SELECT unnest([temperature, dew_point, humidity, wind_speed, wind_gust, pressure, precip]) AS text
+           FROM weather_raw)
+SELECT DISTINCT text, try_cast(regexp_extract(text, '(-?\d+(\.\d+)?)', 1) AS DOUBLE) AS value
+FROM t WHERE text IS NOT NULL"""
+
+DAY_COVERAGE_SQL = """
+SELECT station, date, count(*) AS n_rows, count(DISTINCT obs_time) AS n_times,
+       CASE WHEN count(*) < 24 THEN 'under' WHEN count(*) = 24 THEN 'exact' ELSE 'over' END AS day_class
+FROM weather_raw GROUP BY ALL"""
+
+ROWS_OF_DAY_CLASS_SQL = """
+SELECT w.* FROM weather_raw w
+JOIN (SELECT station, date FROM weather_raw GROUP BY ALL HAVING count(*) < 24) d USING (station, date)"""
+
+READINGS_PER_HOUR_SQL = "WITH " + WEATHER_PARSED_CTE + """
+SELECT station, date, hour("Datetime")::INT AS hour, count(*) AS n_obs FROM parsed WHERE n_day > 24 GROUP BY ALL"""
+
+EXPECTED_SLOTS_SQL = "WITH " + WEATHER_PARSED_CTE + """,
+t0 AS (SELECT station, date, min("Datetime") AS t0 FROM parsed WHERE n_day <> 24 GROUP BY ALL)
+SELECT station, date, unnest(generate_series(t0, t0 + INTERVAL 23 HOUR, INTERVAL 1 HOUR)) AS slot FROM t0"""
+
+RECONCILE_SHORT_DAYS_SQL = "WITH " + WEATHER_PARSED_CTE + """,
+t0 AS (SELECT station, date, min("Datetime") AS t0 FROM parsed WHERE n_day < 24 GROUP BY ALL),
+e AS (SELECT DISTINCT station, unnest(generate_series(t0, t0 + INTERVAL 23 HOUR, INTERVAL 1 HOUR)) AS "Datetime"
+      FROM t0),
+o AS (SELECT DISTINCT station, "Datetime" FROM parsed WHERE n_day < 24)
+SELECT coalesce(e.station, o.station) AS station, coalesce(e."Datetime", o."Datetime") AS "Datetime",
+       CASE WHEN e.station IS NOT NULL AND o.station IS NOT NULL THEN 'both'
+            WHEN e.station IS NOT NULL THEN 'left_only' ELSE 'right_only' END AS side
+FROM e FULL JOIN o ON e.station = o.station AND e."Datetime" = o."Datetime\""""
+
+FIRST_PER_HOUR_SQL = "WITH " + WEATHER_PARSED_CTE + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY station, date, hour("Datetime")
+        ORDER BY row_no, obs_time, temperature NULLS FIRST, dew_point NULLS FIRST, humidity NULLS FIRST,
+                 wind NULLS FIRST, wind_speed NULLS FIRST, wind_gust NULLS FIRST, pressure NULLS FIRST,
+                 precip NULLS FIRST, sky_condition NULLS FIRST) AS rk
+      FROM parsed WHERE n_day > 24)
+SELECT station, date, hour("Datetime")::INT AS hour, row_no, obs_time, temperature, dew_point, humidity, wind,
+       wind_speed, wind_gust, pressure, precip, sky_condition
+FROM r WHERE rk = 1"""
+
+DROP_INCOMPLETE_ROWS_SQL = r"""
+SELECT * FROM weather_raw
+WHERE """ + " AND ".join(
+    f"""({c}::VARCHAR IS NOT NULL AND trim({c}::VARCHAR, ' \t\n\r') <> '' AND trim({c}::VARCHAR, ' \t\n\r') NOT IN
+       ('N/A', 'n/a', 'NA', '#N/A', '#NA', 'NaN', 'nan', '-NaN', '-nan', 'NULL', 'null', 'None', '<NA>',
+        '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN', '#N/A N/A'))"""
+    for c in ["station", "date", "row_no", "obs_time", "temperature", "dew_point", "humidity", "wind",
+              "wind_speed", "wind_gust", "pressure", "precip", "sky_condition"])
+
+WEATHER_GAP_REPORT_SQL = "WITH " + WEATHER_PARSED_CTE + """,
+t0 AS (SELECT station, date, n_day, min("Datetime") AS t0 FROM parsed WHERE n_day <> 24 GROUP BY ALL),
+slots AS (SELECT station, n_day, unnest(generate_series(t0, t0 + INTERVAL 23 HOUR, INTERVAL 1 HOUR)) AS s FROM t0)
+SELECT DISTINCT station, s AS "Datetime" FROM slots x
+WHERE (n_day < 24 AND NOT EXISTS (SELECT 1 FROM parsed p WHERE p.n_day < 24 AND p.station = x.station
+                                  AND p."Datetime" = x.s))
+   OR (n_day > 24 AND NOT EXISTS (SELECT 1 FROM parsed p WHERE p.n_day > 24 AND p.station = x.station
+                                  AND date_trunc('hour', p."Datetime") = date_trunc('hour', x.s)))"""
+
+MIDNIGHT_GAP_AUDIT_SQL = "WITH " + WEATHER_PARSED_CTE + """,
+days AS (SELECT DISTINCT station, "Datetime"::DATE AS d FROM parsed),
+slots AS (SELECT station, unnest(generate_series(d::TIMESTAMP, d::TIMESTAMP + INTERVAL 23 HOUR, INTERVAL 1 HOUR))
+          AS slot FROM days)
+SELECT station, slot FROM slots s
+WHERE NOT EXISTS (SELECT 1 FROM parsed p WHERE p.station = s.station AND p."Datetime" >= s.slot
+                  AND p."Datetime" < s.slot + INTERVAL 1 HOUR)"""
+
+CLEAN_WEATHER_SQL = "WITH " + WEATHER_PARSED_CTE + r""",
+r AS (SELECT *, row_number() OVER (PARTITION BY station, date, hour("Datetime")
+        ORDER BY row_no, obs_time, temperature NULLS FIRST, dew_point NULLS FIRST, humidity NULLS FIRST,
+                 wind NULLS FIRST, wind_speed NULLS FIRST, wind_gust NULLS FIRST, pressure NULLS FIRST,
+                 precip NULLS FIRST, sky_condition NULLS FIRST) AS rk
+      FROM parsed)
+SELECT station, "Datetime", hour("Datetime")::INT AS hour,
+       try_cast(regexp_replace(temperature, '[^0-9]', '', 'g') AS BIGINT) AS temp_int,
+       try_cast(regexp_replace(dew_point, '[^0-9]', '', 'g') AS BIGINT) AS dew_point_int,
+       try_cast(regexp_replace(humidity, '[^0-9]', '', 'g') AS BIGINT) AS humidity_int,
+       sky_condition AS condition_cat, wind AS wind_direction_cat,
+       try_cast(regexp_replace(wind_speed, '[^0-9]', '', 'g') AS BIGINT) AS wind_speed_int,
+       try_cast(regexp_replace(wind_gust, '[^0-9]', '', 'g') AS BIGINT) AS wind_gust_int,
+       try_cast(regexp_extract(pressure, '(\d+\.\d*|\.\d+|\d+)', 1) AS DOUBLE) AS pressure_float
+FROM r WHERE n_day <= 24 OR rk = 1"""
+
+PAGE_MANIFEST_SQL = """
+SELECT DISTINCT h.station, split_part(m.file_path, '/', 2) AS date,
+       'https://weather-history.example.invalid/history/daily/' || h.station || '/date/' ||
+       strftime(strptime(split_part(m.file_path, '/', 2), '%Y%m%d'), '%Y-%m-%d') AS url
+FROM meter_readings m JOIN households h ON h.house = split_part(m.file_path, '/', 1)
+WHERE h.station IS NOT NULL"""
+
+LATEST_WEATHER_PAGES_SQL = """
+SELECT station, date, arg_max(url, (fetched_at, html)) AS url, max(fetched_at) AS fetched_at,
+       arg_max(html, (fetched_at, html)) AS html
+FROM weather_pages GROUP BY ALL"""
+
+STATION_COVERAGE_SQL = """
+WITH latest AS (SELECT station, date, count(*) AS fetches, arg_max(html, (fetched_at, html)) AS html
+                FROM weather_pages GROUP BY ALL),
+p AS (SELECT station, count(*) AS page_days,
+             count(*) FILTER (WHERE NOT regexp_matches(html,
+               '<table[^>]*class="mat-table cdk-table mat-sort ng-star-inserted"')) AS error_pages,
+             count(*) FILTER (WHERE fetches >= 2) AS refetched_days
+      FROM latest GROUP BY ALL),
+e AS (SELECT station, count(DISTINCT date) AS export_days FROM weather_raw GROUP BY ALL)
+SELECT coalesce(e.station, p.station) AS station, coalesce(export_days, 0) AS export_days,
+       coalesce(page_days, 0) AS page_days, coalesce(error_pages, 0) AS error_pages,
+       coalesce(refetched_days, 0) AS refetched_days
+FROM e FULL JOIN p ON e.station = p.station"""
+
+REFERENCE_INTEGRITY_REPORT_SQL = """
+SELECT DISTINCT 'no_household' AS issue, split_part(file_path, '/', 1) AS subject FROM meter_readings
+WHERE split_part(file_path, '/', 1) NOT IN (SELECT house FROM households)
+UNION
+SELECT 'no_station', house FROM households WHERE station IS NULL
+UNION
+SELECT DISTINCT 'no_weather', station FROM households WHERE station IS NOT NULL
+  AND station NOT IN (SELECT station FROM weather_raw UNION SELECT station FROM weather_pages)"""
