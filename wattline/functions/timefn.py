@@ -24,21 +24,39 @@ def epoch_ms_to_local(ms: Column | str, tz: str = DEFAULT_TZ) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
-def floor_hour(ts: Column | str) -> Column:
-    """Start of the clock hour holding ``ts`` (for times after 1970)."""
+def _days_since_epoch(ts: Column) -> Column:
+    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+
+
+def ntz_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock time, as a long.
+
+    Built from the calendar day and clock fields, which Spark reads from a
+    ``TIMESTAMP_NTZ`` without any time zone; ``timestamp_diff`` would first
+    cast to a session-zone ``TIMESTAMP`` and shift times in DST gaps.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", epoch_ntz(), ts), epoch_ntz())
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1_000_000
+    sub_minute = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return _days_since_epoch(ts) * 86_400_000_000 + clock + sub_minute
 
 
 def ntz_seconds(ts: Column | str) -> Column:
-    """Seconds since 1970-01-01 00:00 of a wall-clock time, as a long."""
+    """Whole seconds since 1970-01-01 00:00 of a wall-clock time, as a long."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return _days_since_epoch(ts) * 86_400 + (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).cast("long")
+
+
+def floor_hour(ts: Column | str) -> Column:
+    """Start of the clock hour holding wall-clock time ``ts``."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("SECOND", epoch_ntz(), ts)
+    hours = _days_since_epoch(ts) * 24 + F.hour(ts).cast("long")
+    return F.timestamp_add("HOUR", hours, epoch_ntz())
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds as a double, to the microsecond."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1e6)
+    return (ntz_micros(end) - ntz_micros(start)).cast("double") / F.lit(1e6)
 
 
 def parse_yyyymmdd(text: Column | str) -> Column:

@@ -13,7 +13,7 @@ from wattline.operators.resample import hourly_channel_mean, widen_channels
 from wattline.operators.weather import clean_weather
 from wattline.sources.meter import label_samples
 from wattline.sources.pages import extract_observation_rows, latest_pages
-from wattline.sources.tables import read_table
+from wattline.sources.tables import read_table, spread
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -37,7 +37,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def samples(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, keep_source: bool = False) -> DataFrame:
     """Labelled meter samples of ``meter_readings``."""
-    return label_samples(read_table(spark, data_dir, "meter_readings"), tz, keep_source)
+    return label_samples(spread(read_table(spark, data_dir, "meter_readings")), tz, keep_source)
 
 
 def hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.catalogue import FLAGGED, ap, flag
+from wattline.functions.timefn import ntz_seconds
 from wattline.operators.features import add_on_off
 from wattline.plans.common import HOURLY_CTE, WIDE_CTE, hourly, widened
 from wattline.sources.tables import read_table
@@ -66,7 +67,7 @@ def weekday_weekend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_hour_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour of highest mean total power per house and day; the earliest wins a tie."""
     w = widened(spark, data_dir).where(F.col("ap_total").isNotNull())
-    neg_time = F.timestamp_diff("SECOND", F.col("datetime"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    neg_time = -ntz_seconds("datetime")
     best = F.max_by(F.struct("datetime", "ap_total"), F.struct(F.col("ap_total"), neg_time))
     return w.groupBy("house", F.to_date("datetime").alias("date")).agg(best.alias("_b")).select(
         "house", "date", F.col("_b.datetime").alias("peak_hour"), F.col("_b.ap_total").alias("peak_w"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.catalogue import CHANNELS, DEFAULT_TZ
-from wattline.functions.timefn import epoch_ms_to_local, seconds_between
+from wattline.functions.timefn import epoch_ms_to_local, ntz_micros, seconds_between
 from wattline.operators.features import add_calendar, add_on_off
 from wattline.operators.ranks import values_at_ranks
 from wattline.operators.resample import dense_hourly_grid as _dense
@@ -30,8 +30,7 @@ def epoch_to_local(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) ->
 def meter_path_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """House, directory date, channel number, name and label of each distinct file path."""
     paths = read_table(spark, data_dir, "meter_readings").select("file_path").distinct()
-    p = meter.path_parts("file_path")
-    return paths.select("file_path", *[p[c].alias(c) for c in ("house", "date", "channel_no", "name", "appliance")])
+    return meter.with_path_parts(paths).select("file_path", "house", "date", "channel_no", "name", "appliance")
 
 
 def ingest_meter_tree(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -129,7 +128,7 @@ def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_readings(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Samples filed under a date directory other than their own local date."""
     s = samples(spark, data_dir, tz, keep_source=True)
-    micros = F.timestamp_diff("MICROSECOND", F.col("date").cast("timestamp_ntz"), F.col("ts"))
+    micros = ntz_micros("ts") - ntz_micros(F.col("date").cast("timestamp_ntz"))
     minutes = F.when(micros >= 0, F.floor(micros / 60_000_000)).otherwise(-F.floor(-micros / 60_000_000))
     return s.where(F.to_date("ts") != F.col("date")).select(
         "file_path", "timestamp", "ts", F.col("date").alias("dir_date"), F.to_date("ts").alias("sample_date"),
@@ -138,10 +137,8 @@ def late_readings(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> D
 
 def unknown_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels per house whose label is outside the catalogue, so never reach the feature table."""
-    r = read_table(spark, data_dir, "meter_readings")
-    p = meter.path_parts("file_path")
-    labelled = r.select(p["house"].alias("house"), p["channel_no"].alias("channel_no"),
-                        p["appliance"].alias("appliance"), p["date"].alias("date"))
+    r = read_table(spark, data_dir, "meter_readings").select("file_path")
+    labelled = meter.with_path_parts(r).select("house", "channel_no", "appliance", "date")
     known = [label for label, _ in CHANNELS]
     return (
         labelled.where(F.col("appliance").isNotNull() & ~F.col("appliance").isin(known))
@@ -152,9 +149,8 @@ def unknown_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per house and appliance: date span, days with files, days missing, rows."""
-    r = read_table(spark, data_dir, "meter_readings")
-    p = meter.path_parts("file_path")
-    labelled = r.select(p["house"].alias("house"), p["appliance"].alias("appliance"), p["date"].alias("date"))
+    r = read_table(spark, data_dir, "meter_readings").select("file_path")
+    labelled = meter.with_path_parts(r).select("house", "appliance", "date")
     agg = labelled.groupBy("house", "appliance").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count_distinct("date").alias("days_with_files"), F.count(F.lit(1)).alias("n_rows"))

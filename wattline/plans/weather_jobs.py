@@ -11,7 +11,7 @@ from wattline.operators import weather as wx
 from wattline.operators.features import one_hot
 from wattline.plans.common import WEATHER_PARSED_CTE, merged_clean_weather, work_dir
 from wattline.sources import pages as pg
-from wattline.sources.meter import path_parts
+from wattline.sources.meter import valid_path, with_path_parts
 from wattline.sources.tables import read_table
 
 
@@ -155,10 +155,8 @@ def one_hot_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_manifest(spark: SparkSession, data_dir: str, base: str = pg.DEFAULT_BASE_URL) -> DataFrame:
     """Page address per station and meter day of a nearby home."""
     paths = read_table(spark, data_dir, "meter_readings").select("file_path").distinct()
-    p = path_parts("file_path")
-    days = paths.select(p["house"].alias("house"),
-                        F.regexp_extract("file_path", r"^[^/]*/([^/]*)", 1).alias("date")).where(
-        F.col("house").isNotNull() & (F.col("date") != ""))
+    days = with_path_parts(paths.where(valid_path("file_path"))).select(
+        "house", F.date_format("date", "yyyyMMdd").alias("date"))
     return pg.page_manifest(days, read_table(spark, data_dir, "households"), base)
 
 
@@ -196,8 +194,8 @@ def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homes without a household row, homes without a station, stations without any weather."""
     homes = read_table(spark, data_dir, "households")
-    meter_houses = read_table(spark, data_dir, "meter_readings").select(
-        path_parts("file_path")["house"].alias("house")).where(F.col("house").isNotNull()).distinct()
+    paths = read_table(spark, data_dir, "meter_readings").select("file_path").distinct()
+    meter_houses = with_path_parts(paths).where(F.col("house").isNotNull()).select("house").distinct()
     no_household = meter_houses.join(homes.select("house"), "house", "left_anti").select(
         F.lit("no_household").alias("issue"), F.col("house").alias("subject"))
     no_station = homes.where(F.col("station").isNull()).select(

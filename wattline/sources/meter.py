@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattline.catalogue import CHANNEL_OVERRIDES, DEFAULT_TZ
-from wattline.functions.timefn import epoch_ms_to_local, parse_yyyymmdd
+from wattline.functions.timefn import epoch_ms_to_local
 from wattline.sources.tables import METER_READINGS
 
 # Columns of the staged store, in order.
@@ -33,10 +33,6 @@ STAGED = T.StructType([
 STAGED_COLUMNS = [f.name for f in STAGED.fields]
 
 
-def _extract_or_null(c: Column, pattern: str, group: int) -> Column:
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, group))
-
-
 def appliance_label(channel_no: Column, name: Column, overrides: dict[str, str] | None = None) -> Column:
     """Channel label: fixed for overridden channel numbers, else the file's name."""
     overrides = CHANNEL_OVERRIDES if overrides is None else overrides
@@ -47,36 +43,65 @@ def appliance_label(channel_no: Column, name: Column, overrides: dict[str, str]
     return name if out is None else out.otherwise(name)
 
 
-def path_parts(file_path: Column | str = "file_path", overrides: dict[str, str] | None = None) -> dict[str, Column]:
-    """House, directory date, channel number, name and label of a meter file path.
+# A well-formed meter path: house / 8-digit day / two-digit channel "_" name "." suffix.
+VALID_PATH = r"^[^/]+/[0-9]{8}/[0-9]{2}_[^/]*\.[^/]*$"
+
+
+def valid_path(file_path: Column | str = "file_path") -> Column:
+    """True for paths of three segments with a real ``yyyyMMdd`` day and a two-digit channel.
+
+    Written directly over the raw path, so it stays small when Spark pushes a
+    filter on it down to the scan.
+    """
+    p = F.col(file_path) if isinstance(file_path, str) else file_path
+    day_text = F.substring_index(F.substring_index(p, "/", 2), "/", -1)
+    real_day = F.try_to_timestamp(day_text, F.lit("yyyyMMdd")).isNotNull()
+    return F.coalesce(p.rlike(VALID_PATH) & real_day, F.lit(False))
+
+
+def with_path_parts(df: DataFrame, file_path: str = "file_path",
+                    overrides: dict[str, str] | None = None) -> DataFrame:
+    """Add ``house``, ``date``, ``channel_no``, ``name``, ``appliance`` and ``valid`` from a meter path.
 
     ``house`` is the text before the first ``/``, the date the second segment
     read as ``yyyyMMdd`` and the file name the third. ``channel_no`` is the
     file name up to its first ``_`` and ``name`` runs from there to the next
     ``.``. Parts a path lacks are NULL. ``valid`` is true only for paths of
     exactly three segments with a real date and a two-digit channel number.
+
+    This runs once per sample row, so it uses plain string functions (no
+    regular expressions) in small stages that each compute a part once.
     """
-    p = F.col(file_path) if isinstance(file_path, str) else file_path
-    house = _extract_or_null(p, r"^([^/]*)/", 1)
-    date_text = _extract_or_null(p, r"^[^/]*/([^/]*)", 1)
-    fname = _extract_or_null(p, r"^[^/]*/[^/]*/([^/]*)", 1)
-    channel_no = _extract_or_null(fname, r"^([^_]*)_", 1)
-    name = _extract_or_null(fname, r"^[^_]*_([^.]*)\.", 1)
-    date = parse_yyyymmdd(date_text)
-    valid = (
-        p.rlike(r"^[^/]+/[^/]+/[^/]+$")
-        & date.isNotNull()
-        & F.coalesce(channel_no.rlike(r"^[0-9]{2}$"), F.lit(False))
-        & name.isNotNull()
-    )
-    return {
-        "house": house,
-        "date": date,
-        "channel_no": channel_no,
-        "name": name,
-        "appliance": appliance_label(channel_no, name, overrides),
-        "valid": F.coalesce(valid, F.lit(False)),
-    }
+    c = F.col
+    out = df.withColumn("_segs", F.split(c(file_path), "/", -1))
+    out = out.withColumns({
+        "_n": F.size("_segs"),
+        "house": F.when(F.size("_segs") >= 2, c("_segs")[0]),
+        "_dt": F.when(F.size("_segs") >= 2, c("_segs")[1]),
+        "_fname": F.when(F.size("_segs") >= 3, c("_segs")[2]),
+    })
+    out = out.withColumns({
+        "_us": F.instr("_fname", "_"),
+        "_y": F.substr("_dt", F.lit(1), F.lit(4)).try_cast("int"),
+        "_m": F.substr("_dt", F.lit(5), F.lit(2)).try_cast("int"),
+        "_d": F.substr("_dt", F.lit(7), F.lit(2)).try_cast("int"),
+    })
+    digits = (F.length("_dt") == 8) & ~c("_dt").rlike("[^0-9]")
+    out = out.withColumns({
+        "channel_no": F.when(c("_us") > 0, F.substring_index("_fname", "_", 1)),
+        "_rest": F.when(c("_us") > 0, F.substr(c("_fname"), c("_us") + 1)),
+        "_first": F.when(digits & c("_m").between(1, 12) & (c("_y") >= 1), F.make_date("_y", "_m", F.lit(1))),
+    })
+    out = out.withColumns({
+        "name": F.when(F.instr("_rest", ".") > 0, F.substring_index("_rest", ".", 1)),
+        "date": F.when(c("_d").between(1, 31) & (c("_d") <= F.dayofmonth(F.last_day("_first"))),
+                       F.date_add("_first", c("_d") - 1)),
+    })
+    out = out.withColumns({
+        "appliance": appliance_label(c("channel_no"), c("name"), overrides),
+        "valid": valid_path(file_path),
+    })
+    return out.drop("_segs", "_n", "_dt", "_fname", "_us", "_y", "_m", "_d", "_rest", "_first")
 
 
 def nan_to_null(c: Column | str) -> Column:
@@ -91,24 +116,24 @@ def label_samples(readings: DataFrame, tz: str = DEFAULT_TZ, keep_source: bool =
     :func:`malformed_rows`). With ``keep_source`` the raw ``file_path`` and
     ``timestamp`` columns are kept for audits.
     """
-    parts = path_parts("file_path")
     cols = [
-        parts["house"].alias("house"),
-        parts["date"].alias("date"),
-        parts["channel_no"].alias("channel_no"),
-        parts["appliance"].alias("appliance"),
+        F.col("house"),
+        F.col("date"),
+        F.col("channel_no"),
+        F.col("appliance"),
         epoch_ms_to_local("timestamp", tz).alias("ts"),
         nan_to_null("active_power").alias("active_power"),
         nan_to_null("reactive_power").alias("reactive_power"),
     ]
     if keep_source:
         cols += [F.col("file_path"), F.col("timestamp")]
-    return readings.where(parts["valid"]).select(*cols)
+    raw = readings.select("file_path", "timestamp", "active_power", "reactive_power").where(valid_path("file_path"))
+    return with_path_parts(raw).select(*cols)
 
 
 def malformed_rows(readings: DataFrame) -> DataFrame:
     """Raw rows whose path lacks three segments, a date or a channel number."""
-    return readings.where(~path_parts("file_path")["valid"])
+    return readings.where(~valid_path("file_path"))
 
 
 def read_meter_tree(spark: SparkSession, root: str, glob: str = "*.parquet*") -> DataFrame:
@@ -212,8 +237,7 @@ def ingest_new_files(readings: DataFrame, store: str, tz: str = DEFAULT_TZ, run_
     n_new = new_files.count()
     if n_new == 0:
         return 0
-    parts = path_parts("file_path")
-    touched = new_files.where(parts["valid"]).select(parts["house"].alias("house"), parts["date"].alias("date")).distinct()
+    touched = with_path_parts(new_files.where(valid_path("file_path"))).select("house", "date").distinct()
     labelled = label_samples(readings, tz)
     rebuilt = labelled.join(touched, ["house", "date"], "left_semi")
     write_staged(rebuilt, store)

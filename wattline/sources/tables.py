@@ -87,3 +87,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` from ``data_dir`` with its explicit schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than cores.
+
+    A table stored as a few large files is read as a few tasks, leaving most
+    cores idle during CPU-heavy per-row work. Large inputs already have many
+    more splits than cores and pass through untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
