@@ -93,3 +93,14 @@ def assert_same(spark_df, sql: str, data_dir: str) -> None:
     assert len(e_rows) == len(g_rows), f"row count {len(g_rows)} != expected {len(e_rows)}"
     bad = [(g, e) for g, e in zip(g_rows, e_rows) if not all(_close(x, y) for x, y in zip(g, e))]
     assert not bad, f"{len(bad)} rows differ, first: got {bad[0][0]} expected {bad[0][1]}"
+
+
+def assert_frames_equal(got, expected) -> None:
+    """Two Spark DataFrames hold the same columns and multiset of rows (floats to 1e-9)."""
+    cols = sorted(got.columns)
+    assert sorted(expected.columns) == cols, (sorted(got.columns), sorted(expected.columns))
+    g_rows = sorted(rows_of(got.select(*cols).toPandas(), cols), key=_key)
+    e_rows = sorted(rows_of(expected.select(*cols).toPandas(), cols), key=_key)
+    assert len(g_rows) == len(e_rows), f"row count {len(g_rows)} != expected {len(e_rows)}"
+    bad = [(g, e) for g, e in zip(g_rows, e_rows) if not all(_close(x, y) for x, y in zip(g, e))]
+    assert not bad, f"{len(bad)} rows differ, first: got {bad[0][0]} expected {bad[0][1]}"

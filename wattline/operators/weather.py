@@ -115,10 +115,16 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def clean_weather(raw: DataFrame, dew_point_source: str = "dew_point", keep_row_no: bool = False) -> DataFrame:
-    """Typed hourly observations per station (see :func:`clean_rows`)."""
+def clean_weather(raw: DataFrame, dew_point_source: str = "dew_point", keep_row_no: bool = False,
+                  keep_date: bool = False) -> DataFrame:
+    """Typed hourly observations per station (see :func:`clean_rows`).
+
+    ``keep_row_no`` and ``keep_date`` keep the source row number and page
+    date, which joins and incremental rebuilds key on.
+    """
     kept = clean_rows(raw)
     extra = [F.col("row_no")] if keep_row_no else []
+    extra += [F.col("date")] if keep_date else []
     return kept.select(F.col("station"), *typed_columns(kept, dew_point_source), *extra)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattline.sources.pages import latest_pages
 from wattline.sources.storage import overwrite_partitions, read_if_exists
@@ -30,4 +29,4 @@ def merge_pages(spark: SparkSession, batch: DataFrame, table: str) -> None:
 
 
 def read_page_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(WEATHER_PAGES).parquet(table).select(*PAGE_COLUMNS).where(F.lit(True))
+    return spark.read.schema(WEATHER_PAGES).parquet(table).select(*PAGE_COLUMNS)
