@@ -31,9 +31,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
 
 
 # CSV options that make a write/read round trip exact: no whitespace trimming,
-# microsecond timestamps, and the same spelling of special doubles both ways.
+# microsecond timestamps, the same spelling of special doubles both ways, and
+# NULL written as \N so that it stays distinct from an empty string.
 CSV_OPTIONS = {
     "header": "true",
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
