@@ -66,7 +66,10 @@ def build_feature_table(spark: SparkSession, data_dir: str, out: str | None = No
     hours = joined_hours(widen_channels(staged), read_table(spark, data_dir, "households"), weather)
     table = add_calendar(hours).select(*[c for c in HOURLY_FEATURES.fieldNames() if not c.startswith("i_")])
     filled = add_on_off(fill_features(table), ON_THRESHOLD_W)
-    write_csv(filled.select(*HOURLY_FEATURES.fieldNames()), f"{out}/features_csv")
+    # rows are already partitioned by house for filling, so ordering each file by
+    # (house, datetime) is a local sort, not a global one
+    ordered = filled.select(*HOURLY_FEATURES.fieldNames()).sortWithinPartitions("house", "datetime")
+    write_csv(ordered, f"{out}/features_csv")
     return read_csv(spark, f"{out}/features_csv", HOURLY_FEATURES)
 
 
