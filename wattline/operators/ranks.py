@@ -20,11 +20,13 @@ def values_at_ranks(
     value: str,
     fractions: dict[str, Fraction | float | str],
     count_col: str = "n",
+    max_col: str | None = None,
 ) -> DataFrame:
     """Per group, the value at 1-based rank ``ceil(p * n)`` for each named ``p``.
 
     ``n`` counts the group's non-null values (repeats included) and is
-    returned as ``count_col``. Groups without values give no row.
+    returned as ``count_col``; ``max_col`` also returns the largest value.
+    Groups without values give no row.
     """
     hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     grp = Window.partitionBy(*keys)
@@ -35,6 +37,8 @@ def values_at_ranks(
         F.sum("_c").over(grp).alias("n_total"),
     )
     aggs = [F.first("n_total").alias(count_col)]
+    if max_col:
+        aggs.append(F.max(value).alias(max_col))
     for name, p in fractions.items():
         frac = Fraction(str(p)) if not isinstance(p, Fraction) else p
         rank = F.expr(f"greatest(1, ({frac.numerator} * n_total + {frac.denominator - 1}) div {frac.denominator})")

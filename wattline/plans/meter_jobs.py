@@ -7,6 +7,7 @@ the session's checkpoint storage and return what they wrote, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from wattline.operators.resample import dense_hourly_grid as _dense
 from wattline.operators.sequence import latest_marked, with_previous
 from wattline.plans.common import HOURLY_CTE, SAMPLES_CTE, WIDE_CTE, hourly, samples, widened, work_dir
 from wattline.sources import meter
-from wattline.sources.tables import read_table
+from wattline.sources.tables import read_table, spread
 
 
 def epoch_to_local(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -159,31 +160,35 @@ def meter_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
                       missing.cast("bigint").alias("days_missing"), "n_rows")
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """Keep a narrow intermediate that several branches of a plan read (memory, spilling to disk)."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def reading_gaps(spark: SparkSession, data_dir: str, limit_minutes: float = 60.0) -> DataFrame:
     """Intervals longer than ``limit_minutes`` with no sample, per house and appliance."""
-    s = samples(spark, data_dir).select("house", "appliance", "ts")
+    s = _kept(samples(spark, data_dir).select("house", "appliance", "ts"))
     with_prev = with_previous(s, ["house", "appliance"], ["ts"], ["ts"])
     minutes = seconds_between(F.col("prev_ts"), F.col("ts")) / 60.0
     return with_prev.where(minutes > limit_minutes).select(
         "house", "appliance", F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"),
-        minutes.alias("gap_minutes")).distinct()
+        minutes.alias("gap_minutes"))
 
 
 def sampling_interval_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical (lower median) and largest spacing of distinct sample times per house, appliance and day."""
-    s = samples(spark, data_dir).select("house", "appliance", "date", "ts")
+    s = _kept(samples(spark, data_dir).select("house", "appliance", "date", "ts"))
     keys = ["house", "appliance", "date"]
     with_prev = with_previous(s, keys, ["ts"], ["ts"])
     steps = with_prev.where(F.col("prev_ts").isNotNull() & (F.col("ts") != F.col("prev_ts"))).select(
         *keys, seconds_between(F.col("prev_ts"), F.col("ts")).alias("step"))
-    med = values_at_ranks(steps, keys, "step", {"median_step_s": "0.5"}, count_col="n_steps")
-    mx = steps.groupBy(*keys).agg(F.max("step").alias("max_step_s"))
-    return med.join(mx, keys).select(
+    med = values_at_ranks(steps, keys, "step", {"median_step_s": "0.5"}, count_col="n_steps", max_col="max_step_s")
+    return med.select(
         *keys, (F.col("n_steps") + 1).cast("bigint").alias("n_samples"), "median_step_s", "max_step_s")
 
 
 def _deduped_valid(spark: SparkSession, data_dir: str, tz: str) -> DataFrame:
-    r = read_table(spark, data_dir, "meter_readings").dropDuplicates()
+    r = spread(read_table(spark, data_dir, "meter_readings")).dropDuplicates()
     s = meter.label_samples(r, tz)
     return s.where((F.col("appliance") != "total") & F.col("active_power").isNotNull())
 
@@ -199,9 +204,9 @@ def appliance_usage_sessions(spark: SparkSession, data_dir: str, threshold: floa
     busy meter nor a device that is always on overloads one task.
     """
     keys = ["house", "appliance"]
-    s = _deduped_valid(spark, data_dir, tz).select(*keys, "ts", "active_power")
-    s = s.withColumn("on", F.col("active_power") > threshold)
-    with_prev = with_previous(s, keys, ["ts", "active_power"], ["ts", "on"])
+    s = _kept(_deduped_valid(spark, data_dir, tz).select(*keys, "ts", "active_power")
+              .withColumn("on", F.col("active_power") > threshold))
+    with_prev = _kept(with_previous(s, keys, ["ts", "active_power"], ["ts", "on"]))
     start = F.col("on") & (
         F.col("prev_ts").isNull() | ~F.col("prev_on")
         | (seconds_between(F.col("prev_ts"), F.col("ts")) > max_step_minutes * 60))
@@ -217,8 +222,8 @@ def appliance_usage_sessions(spark: SparkSession, data_dir: str, threshold: floa
 def switch_events(spark: SparkSession, data_dir: str, threshold: float = 15.0, tz: str = DEFAULT_TZ) -> DataFrame:
     """Samples whose on/off state differs from the previous sample of the same appliance."""
     keys = ["house", "appliance"]
-    s = _deduped_valid(spark, data_dir, tz).select(*keys, "ts", "active_power")
-    s = s.withColumn("on", F.col("active_power") > threshold)
+    s = _kept(_deduped_valid(spark, data_dir, tz).select(*keys, "ts", "active_power")
+              .withColumn("on", F.col("active_power") > threshold))
     with_prev = with_previous(s, keys, ["ts", "active_power"], ["on"])
     return with_prev.where(F.col("prev_on").isNotNull() & (F.col("on") != F.col("prev_on"))).select(
         *keys, "ts", F.when(F.col("on"), "on").otherwise("off").alias("new_state"), "active_power")
