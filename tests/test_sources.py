@@ -88,14 +88,15 @@ def test_pages_without_the_table_give_nothing(spark):
     decoy = "<html><table class='summary-table'><tr><th>Time</th></tr><tr><td>1:00 AM</td></tr></table></html>"
     heads = "".join(f"<th>{h}</th>" for h, _ in PAGE_HEADERS)
     cells = "".join(f"<td><span>{v}</span>&nbsp;<span>x</span></td>" for v in
-                    ["1:00 AM", "41", "30", "65", "W", "7", "0", "29.92", "0.0", "Fair &amp; Windy"])
+                    ["1:00 AM", "41&#176;", "30&#xB0;", "65", "W", "7", "0", "29.92", "0.0", "Fair &amp; Windy"])
     good = (f'<table class="{OBSERVATION_TABLE_CLASS}"><thead><tr>{heads}</tr></thead>'
             f"<tbody><tr></tr><tr>{cells}</tr></tbody></table>")
     pages = spark.createDataFrame([("S", "20211001", dt.datetime(2021, 10, 2), decoy), ("S", "20211002",
                                    dt.datetime(2021, 10, 3), good)], "station string, date string, fetched_at timestamp, html string")
     rows = extract_observation_rows(pages).collect()
     assert len(rows) == 1 and rows[0]["date"] == "20211002" and rows[0]["row_no"] == 0
-    assert rows[0]["temperature"] == "41 x" and rows[0]["sky_condition"] == "Fair & Windy x"
+    assert rows[0]["temperature"] == "41° x" and rows[0]["dew_point"] == "30° x"
+    assert rows[0]["sky_condition"] == "Fair & Windy x"
     assert htmllib.unescape("&amp;") == "&"
 
 

@@ -37,13 +37,11 @@ def weekly_lags(df: DataFrame, value: str, weeks: int = 4, keys: list[str] | Non
     return out.drop(*offsets)
 
 
-def fit_least_squares(rows: DataFrame, features: list[str], label: str, group: str | None = None,
-                      ridge: float = 1e-6) -> dict:
-    """Fit ``label ~ 1 + features`` per ``group`` value; returns ``{group: coefficients}``.
+def normal_sums(rows: DataFrame, features: list[str], label: str, group: str | None = None) -> dict:
+    """Per ``group`` value, ``(n, X'X, X'y)`` of ``label ~ 1 + features``, summed on the executors.
 
-    Rows with a NULL feature or label are skipped. A small ridge term keeps
-    the systems well conditioned; a group with too few rows gets the mean
-    label as its only (intercept) coefficient.
+    Rows with a NULL feature or label are skipped. Only the small sums reach
+    the driver: one ``(p+1)^2`` block per group.
     """
     xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
     y = F.col(label).cast("double")
@@ -60,24 +58,38 @@ def fit_least_squares(rows: DataFrame, features: list[str], label: str, group: s
     grouped = base.groupBy(group).agg(*aggs) if group else base.agg(*aggs)
     out = {}
     for r in grouped.collect():
-        key = r[group] if group else None
-        n = r["n"]
         xx = np.zeros((p, p))
         xy = np.zeros(p)
         for i in range(p):
             xy[i] = r[f"xy_{i}"] or 0.0
             for j in range(i, p):
                 xx[i, j] = xx[j, i] = r[f"xx_{i}_{j}"] or 0.0
-        if n <= p:
-            coef = np.zeros(p)
-            coef[0] = xy[0] / n if n else 0.0
-        else:
-            scale = np.maximum(np.diag(xx), 1.0)
-            coef = np.linalg.solve(xx + ridge * np.diag(scale), xy)
-        out[key] = [float(c) for c in coef]
+        out[r[group] if group else None] = (r["n"], xx, xy)
     return out
 
 
+def solve(n: int, xx, xy, ridge: float = 1e-6) -> list[float]:
+    """Coefficients from normal-equation sums; the mean label when there are too few rows."""
+    p = len(xy)
+    if n <= p:
+        coef = np.zeros(p)
+        coef[0] = xy[0] / n if n else 0.0
+    else:
+        scale = np.maximum(np.diag(xx), 1.0)
+        coef = np.linalg.solve(xx + ridge * np.diag(scale), xy)
+    return [float(c) for c in coef]
+
+
+def fit_least_squares(rows: DataFrame, features: list[str], label: str, group: str | None = None,
+                      ridge: float = 1e-6) -> dict:
+    """Fit ``label ~ 1 + features`` per ``group`` value; returns ``{group: coefficients}``.
+
+    A small ridge term keeps the systems well conditioned; a group with too
+    few rows gets the mean label as its only (intercept) coefficient.
+    """
+    return {k: solve(n, xx, xy, ridge) for k, (n, xx, xy) in normal_sums(rows, features, label, group).items()}
+
+
 def coefficient_table(spark: SparkSession, coefs: dict, group: str, group_type: str = "int") -> DataFrame:
     """The fitted coefficients as a small DataFrame keyed by ``group`` (one row per model)."""
     rows = [(k, v) for k, v in coefs.items()]

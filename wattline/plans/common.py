@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattline.catalogue import DEFAULT_TZ
 from wattline.operators.resample import hourly_channel_mean, widen_channels

@@ -68,24 +68,43 @@ def forecast_hourly_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.select("house", "datetime", "actual_w", F.greatest(pred, F.lit(0.0)).alias("predicted_w"))
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, warmup_weeks: int = 4) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: str, warmup_weeks: int = 4, trim: float = 3.0) -> DataFrame:
     """Rolling-origin evaluation: per house and weekly fold, model MAE vs seasonal-naive MAE.
 
     Folds are the 168-hour blocks counted back from each house's last hour
     that start at least ``warmup_weeks`` after its first hour. The model of
-    fold k is fitted on every house's rows that precede that house's fold k;
-    all folds are fitted in one aggregation pass.
+    fold k is fitted on every house's rows that precede that house's fold k,
+    i.e. on all rows of blocks after k. So the normal equations are summed
+    once per block on the executors and each fold's system is a suffix sum
+    of those block sums: no row is copied per fold. Gross outliers (residual
+    from the 4-week median beyond ``trim`` robust deviations) are left out
+    of fitting, and when the fitted model does not beat that median on the
+    training rows overall, the median itself is the forecast.
     """
     rows = _prepared(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     fold_start_t = F.col("_end") - F.col("block") * (WEEK_HOURS * 3600) + 3600
     valid_fold = fold_start_t >= F.col("_start") + warmup_weeks * WEEK_HOURS * 3600
-    max_block = rows.agg(F.max("block")).first()[0] or 1
-    # a row of block b lies before fold k of its house exactly when b > k
-    train = rows.where(F.col("block") > 1).withColumn(
-        "fold", F.explode(F.sequence(F.lit(1), F.col("block") - 1).cast("array<long>")))
-    coefs = fc.robust_fit(train, HOUR_FEATURES, "actual_w", group="fold", baseline="lag_w_median")
-    table = fc.coefficient_table(spark, {int(k): v for k, v in coefs.items()}, "fold", "long")
-    scored = (rows.where(valid_fold & F.col("actual_w").isNotNull() & (F.col("block") <= max_block))
+    resid = F.abs(F.col("actual_w") - F.col("lag_w_median"))
+    train = rows.where((F.col("block") > 1) & resid.isNotNull())
+    mad = train.agg(F.percentile_approx(resid, 0.5, 1000)).first()[0] or 0.0
+    kept = train.where(resid <= trim * 1.4826 * mad + 1e-9)
+    per_block = fc.normal_sums(kept, HOUR_FEATURES, "actual_w", group="block")
+    blocks = sorted(per_block, reverse=True)
+    coefs, acc = {}, None
+    for b in blocks:  # from the oldest block: fold k = b - 1 trains on blocks >= b
+        n, xx, xy = per_block[b]
+        acc = (n, xx.copy(), xy.copy()) if acc is None else (acc[0] + n, acc[1] + xx, acc[2] + xy)
+        coefs[b - 1] = fc.solve(*acc)
+    overall = fc.solve(*acc) if acc else None
+    baseline = [0.0, 1.0] + [0.0] * (len(HOUR_FEATURES) - 1)
+    if overall is not None:
+        model_err, base_err = train.select(
+            F.abs(F.col("actual_w") - fc.linear_prediction(HOUR_FEATURES, overall)).alias("m"),
+            resid.alias("b")).agg(F.avg("m"), F.avg("b")).first()
+        if base_err is not None and model_err is not None and base_err <= model_err:
+            coefs = {k: baseline for k in coefs}
+    table = fc.coefficient_table(spark, {int(k): v for k, v in coefs.items() if k >= 1}, "fold", "long")
+    scored = (rows.where(valid_fold & F.col("actual_w").isNotNull())
               .withColumn("fold", F.col("block"))
               .join(F.broadcast(table), "fold", "left"))
     pred = F.greatest(F.coalesce(fc.linear_prediction(HOUR_FEATURES, F.col("coef")), F.col("lag_w_median"),

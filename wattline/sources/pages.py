@@ -39,9 +39,20 @@ def cell_text(cell: Column) -> Column:
     """Visible text of an HTML cell: tags removed, entities decoded, spaces collapsed."""
     text = F.regexp_replace(cell, r"<[^>]*>", "")
     for entity, char in ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    text = F.regexp_replace(text, r"&#(\d+);", " ")
-    text = F.regexp_replace(text, r"[\s ]+", " ")
+        if entity != "&amp;":
+            text = F.replace(text, F.lit(entity), F.lit(char))
+    # numeric references (&#176; or &#xB0;): decode each code point as UTF-16 text
+    def decode_ref(acc, ref):
+        is_hex = F.lower(F.substr(ref, F.lit(3), F.lit(1))) == "x"
+        digits = F.regexp_extract(ref, r"&#[xX]?([0-9a-fA-F]+);", 1)
+        code = F.when(is_hex, F.conv(digits, 16, 16)).otherwise(F.conv(digits, 10, 16))
+        char = F.decode(F.unhex(F.lpad(code, 4, "0")), "UTF-16BE")
+        return F.replace(acc, ref, F.when(F.length(code) <= 4, char).otherwise(ref))
+
+    refs = F.regexp_extract_all(text, F.lit(r"(&#[xX][0-9a-fA-F]{1,4};|&#[0-9]{1,5};)"), F.lit(1))
+    text = F.aggregate(refs, text, decode_ref)
+    text = F.replace(text, F.lit("&amp;"), F.lit("&"))  # last, so "&amp;lt;" stays "&lt;"
+    text = F.regexp_replace(text, r"[\s\x{A0}]+", " ")
     return F.regexp_replace(text, r"^ | $", "")
 
 
