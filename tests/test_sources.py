@@ -20,7 +20,7 @@ from wattline.sources.tables import HOURLY_FEATURES, read_table
 
 
 class _Tables(HTMLParser):
-    """Brute-force reference parser: cells of the first observation table."""
+    """Brute-force parser built on the standard library: cells of the first observation table."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -140,6 +140,7 @@ def test_incremental_ingest_survives_a_stop(spark, scratch):
 def test_csv_round_trip_keeps_awkward_values(spark, scratch):
     fields = HOURLY_FEATURES.fieldNames()
     base = read_table(spark, os.path.join(data_root(), "odd"), "hourly_features").limit(3).collect()
+    # made-up awkward values: padded, quoted and multi-line text, empty vs NULL, NaN, microseconds
     awkward = []
     for i, r in enumerate(base):
         d = r.asDict()

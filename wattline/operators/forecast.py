@@ -140,10 +140,10 @@ def robust_fit(rows: DataFrame, features: list[str], label: str, group: str | No
     err = keyed.select("_g", F.abs(F.col(label) - linear_prediction(features, both[F.col("_g")])).alias("_m"),
                        F.abs(F.col(label) - F.col(baseline)).alias("_b")).where(
         F.col("_m").isNotNull() & F.col("_b").isNotNull())
-    verdict = {r["_g"]: (r["m"], r["b"]) for r in err.groupBy("_g").agg(
+    errors = {r["_g"]: (r["m"], r["b"]) for r in err.groupBy("_g").agg(
         F.avg("_m").alias("m"), F.avg("_b").alias("b")).collect()}
     out = {}
     for k, v in second.items():
-        m, b = verdict.get(k, (None, None))
+        m, b = errors.get(k, (None, None))
         out[k if group else None] = plain[k] if (m is not None and b is not None and b <= m) else v
     return out

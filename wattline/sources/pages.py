@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattline.catalogue import OBSERVATION_TABLE_CLASS, PAGE_HEADERS, PAGE_MISSING_MARKERS
 
-# Named character references decoded in cell text, with the character each stands for.
+# Named HTML entities decoded in cell text, with the character each stands for.
 ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
             ("&deg;", "°"), ("&amp;", "&")]
 
@@ -41,7 +41,7 @@ def cell_text(cell: Column) -> Column:
     for entity, char in ENTITIES:
         if entity != "&amp;":
             text = F.replace(text, F.lit(entity), F.lit(char))
-    # numeric references (&#176; or &#xB0;): decode each code point as UTF-16 text
+    # numeric entities (&#176; or &#xB0;): decode each code point as UTF-16 text
     def decode_ref(acc, ref):
         is_hex = F.lower(F.substr(ref, F.lit(3), F.lit(1))) == "x"
         digits = F.regexp_extract(ref, r"&#[xX]?([0-9a-fA-F]+);", 1)
