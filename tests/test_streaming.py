@@ -69,9 +69,7 @@ def test_hourly_and_daily_streams_restart(spark, odd, scratch):
                          lambda s: sj.hourly_power_stream(s, out, daily_output=daily),
                          lambda: sj.read_hourly(spark, out))
     _same(got, mj.hourly_channel_mean(spark, odd))
-    from pyspark.sql.types import _parse_datatype_string
-
-    _same(spark.read.schema(_parse_datatype_string(sj.DAILY_SCHEMA)).parquet(daily), ej.daily_energy(spark, odd))
+    _same(spark.read.schema(sj.DAILY_SCHEMA).parquet(daily), ej.daily_energy(spark, odd))
 
 
 def test_switch_events_out_of_order(spark, odd, scratch):
@@ -83,11 +81,9 @@ def test_switch_events_out_of_order(spark, odd, scratch):
 
 def test_late_monitor_stream(spark, odd, scratch):
     out = os.path.join(scratch, "late")
-    from pyspark.sql.types import _parse_datatype_string
-
     got = _rounds_stream(spark, scratch, "meter_readings", read_table(spark, odd, "meter_readings"),
                          lambda s: sj.late_reading_monitor_stream(s, out),
-                         lambda: spark.read.schema(_parse_datatype_string(sj.LATE_SCHEMA)).parquet(out))
+                         lambda: spark.read.schema(sj.LATE_SCHEMA).parquet(out))
     late = mj.late_readings(spark, odd)
     expected = late.withColumn("house", F.split("file_path", "/")[0]).groupBy("house", "dir_date").agg(
         F.count(F.lit(1)).alias("n_late"), F.max(-F.col("minutes_off")).alias("max_minutes_early"))

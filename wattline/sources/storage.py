@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """Parquet at ``path`` with ``schema``, or ``None`` when nothing was written there yet."""
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """Parquet at ``path`` with ``schema`` (a struct or DDL text), or ``None`` when nothing is there yet."""
     try:
         df = spark.read.schema(schema).parquet(path)
         df.limit(0).collect()
