@@ -162,6 +162,25 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, model: LanguageFilter, least_score: float = 0.1) -> DataFrame:
+    """The rows of docs whose text is in a known language: those with letters and a score of least_score or more.
+
+    All columns stay as they are.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((model, model.mistaken))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, mistaken = shared.value
+        for batch in batches:
+            keep = pc.match_substring_regex(batch["text"], r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False).copy()
+            for row, keys, bounds in grams(batch["text"]):
+                best = model.shares(keys, bounds, mistaken).max(axis=1, initial=0)
+                keep[row : row + len(best)] &= best >= least_score
+            yield batch.filter(pa.array(keep))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> F.Column:
     """One document in five, by its id, is kept from learning."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
