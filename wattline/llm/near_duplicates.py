@@ -33,7 +33,7 @@ MARGIN = 0.2
 LISTED = 16
 SHARED = 5
 #: Members of a list that are compared with each other, or with another such block, in one task.
-BLOCK = 250
+BLOCK = 600
 
 
 def shingles(piece: Piece, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
