@@ -204,7 +204,7 @@ def near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> Data
     filled = every.where("n_shingles > 0 and doc_id is not null")
     classes = written(filled.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")), f"{folder}/classes")
     lists = written(inverted_lists(classes), f"{folder}/lists")
-    texts = written(docs.select("doc_id", "text").join(lists.select("doc_id").distinct(), "doc_id"), f"{folder}/texts")
+    texts = written(docs.select("doc_id", "text").join(lists.select("doc_id").distinct().hint("merge"), "doc_id"), f"{folder}/texts")
 
     leaders = lists.groupBy("value").agg(F.max_by(F.struct("doc_id", "n_shingles"), F.struct("common", "doc_id")).alias("top"))
     leaders = leaders.select("value", F.col("top.doc_id").alias("leader"), F.col("top.n_shingles").alias("size"))
