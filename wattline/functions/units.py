@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# First unsigned decimal number: digits with an optional fraction, or a point
-# followed by digits. A sign before it and an exponent after it are not part of it.
-UNSIGNED_DECIMAL = r"(\d+\.\d*|\.\d+|\d+)"
+# First unsigned decimal number: a digit, or a point before one, then all digits
+# that follow with at most one point. A sign and an exponent are not part of it.
+UNSIGNED_DECIMAL = r"((?=\.?\d)\d*\.?\d*)"
 
 # First number with an optional leading minus sign and an optional fraction.
 SIGNED_DECIMAL = r"(-?\d+(\.\d+)?)"

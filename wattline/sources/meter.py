@@ -151,11 +151,11 @@ def read_meter_tree(spark: SparkSession, root: str, glob: str = "*.parquet*") ->
         .option("pathGlobFilter", glob)
         .parquet(root)
     )
-    # Metadata paths are URIs (file:/..., s3a://...); keep the part under root.
-    root_path = root.split("://", 1)[-1].split(":", 1)[-1].rstrip("/") + "/"
-    full = F.col("_metadata.file_path")
+    # Metadata paths are URIs (file:/..., s3a://...) with escapes; keep the part under root.
+    root_path = root.split("://", 1)[-1].removeprefix("file:").rstrip("/") + "/"
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     at = F.locate(root_path, full)
-    rel = F.when(at > 0, F.expr(f"substr(_metadata.file_path, locate('{root_path}', _metadata.file_path) + {len(root_path)})"))
+    rel = F.when(at > 0, F.substr(full, at + len(root_path)))
     return df.select(rel.alias("file_path"), "timestamp", "active_power", "reactive_power")
 
 
@@ -223,12 +223,11 @@ def ingested_files(spark: SparkSession, store: str) -> DataFrame:
 def ingest_new_files(readings: DataFrame, store: str, tz: str = DEFAULT_TZ, run_id: str | None = None) -> int:
     """Add files not yet recorded as ingested; return how many were added.
 
-    Each house-date partition touched by a new file is rebuilt from every input
-    file of that partition and overwritten as a whole, and only after that
-    commit are the new files appended to the store's ingest log. A run that
-    stops anywhere therefore leaves either untouched or fully rebuilt
-    partitions plus unlogged files, and the next run rebuilds those
-    partitions again: no row is lost or doubled, in any order of runs.
+    Each house-date partition touched by a new file is rebuilt from its stored rows
+    of recorded files and the rows of the new ones, so readings may hold new files only.
+    It is overwritten as a whole, and only after that commit are the new files
+    appended to the store's ingest log. Rows of a run that stopped before are not
+    recorded and give way to those of the next run with the same files.
     """
     spark = readings.sparkSession
     run_id = run_id or uuid.uuid4().hex
@@ -239,9 +238,13 @@ def ingest_new_files(readings: DataFrame, store: str, tz: str = DEFAULT_TZ, run_
     n_new = new_files.count()
     if n_new == 0:
         return 0
+    file_key = ["house", "date", "channel_no", "appliance"]
     touched = with_path_parts(new_files.where(valid_path("file_path"))).select("house", "date").distinct()
-    labelled = label_samples(readings, tz)
-    rebuilt = labelled.join(touched, ["house", "date"], "left_semi")
-    write_staged(rebuilt, store)
+    added = label_samples(readings.join(new_files, "file_path", "left_semi"), tz).select(*STAGED_COLUMNS)
+    if not done.isEmpty():
+        recorded = with_path_parts(done.where(valid_path("file_path"))).select(*file_key).distinct()
+        stored = read_staged(spark, store).join(touched, ["house", "date"], "left_semi").join(recorded, file_key, "left_semi")
+        added = added.unionByName(stored.select(*STAGED_COLUMNS).checkpoint())
+    write_staged(added, store)
     new_files.select("file_path", F.lit(run_id).alias("run_id")).write.mode("append").parquet(_log_path(store))
     return n_new

@@ -11,22 +11,23 @@ spanning cells are not supported.
 from __future__ import annotations
 
 import re
+from html.entities import name2codepoint
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.catalogue import OBSERVATION_TABLE_CLASS, PAGE_HEADERS, PAGE_MISSING_MARKERS
 
-# Named HTML entities decoded in cell text, with the character each stands for.
-ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
-            ("&deg;", "°"), ("&amp;", "&")]
+# The entities that most cells have, with the character each stands for. All others are looked up.
+ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&deg;", "°")]
 
 DEFAULT_BASE_URL = "https://weather-history.example.invalid/history/daily"
 
 
 def _table_pattern(table_class: str) -> str:
+    """Tags and attribute names in any case; the class itself as written, and no longer name such as data-class."""
     cls = re.escape(table_class)
-    return (r"(?is)<table\b[^>]*?\bclass\s*=\s*(?:\"" + cls + r"\"|'" + cls + r"')[^>]*>(.*?)</table\s*>")
+    return r"(?is)<table\b[^>]*?\sclass\s*=\s*(?-i:\"" + cls + r"\"|'" + cls + r"')[^>]*>(.*?)</table\s*>"
 
 
 def observation_table(html: Column, table_class: str = OBSERVATION_TABLE_CLASS) -> Column:
@@ -35,22 +36,24 @@ def observation_table(html: Column, table_class: str = OBSERVATION_TABLE_CLASS)
     return F.when(html.rlike(pattern), F.regexp_extract(html, pattern, 1))
 
 
+def _referred(ref: Column) -> Column:
+    """The character of a named or numeric reference; unknown names stay, and numbers of no character give U+FFFD."""
+    named = F.create_map(*[F.lit(x) for name, code in name2codepoint.items() for x in (f"&{name};", chr(code))], F.lit("&apos;"), F.lit("'"))
+    is_hex = F.lower(F.substr(ref, F.lit(3), F.lit(1))) == "x"
+    digits = F.regexp_extract(ref, r"&#[xX]?0*([0-9a-fA-F]+);", 1)
+    code = F.lpad(F.when(is_hex, F.conv(digits, 16, 16)).otherwise(F.conv(digits, 10, 16)), 16, "0")
+    character = (code <= "000000000010FFFF") & ~code.between("000000000000D800", "000000000000DFFF")
+    numeric = F.when(character, F.decode(F.unhex(F.substr(code, F.lit(9))), "UTF-32")).otherwise("\uFFFD")
+    return F.when(F.substr(ref, F.lit(2), F.lit(1)) == "#", numeric).otherwise(F.coalesce(F.try_element_at(named, ref), ref))
+
+
 def cell_text(cell: Column) -> Column:
     """Visible text of an HTML cell: tags removed, entities decoded, spaces collapsed."""
     text = F.regexp_replace(cell, r"<[^>]*>", "")
     for entity, char in ENTITIES:
-        if entity != "&amp;":
-            text = F.replace(text, F.lit(entity), F.lit(char))
-    # numeric entities (&#176; or &#xB0;): decode each code point as UTF-16 text
-    def decode_ref(acc, ref):
-        is_hex = F.lower(F.substr(ref, F.lit(3), F.lit(1))) == "x"
-        digits = F.regexp_extract(ref, r"&#[xX]?([0-9a-fA-F]+);", 1)
-        code = F.when(is_hex, F.conv(digits, 16, 16)).otherwise(F.conv(digits, 10, 16))
-        char = F.decode(F.unhex(F.lpad(code, 4, "0")), "UTF-16BE")
-        return F.replace(acc, ref, F.when(F.length(code) <= 4, char).otherwise(ref))
-
-    refs = F.regexp_extract_all(text, F.lit(r"(&#[xX][0-9a-fA-F]{1,4};|&#[0-9]{1,5};)"), F.lit(1))
-    text = F.aggregate(refs, text, decode_ref)
+        text = F.replace(text, F.lit(entity), F.lit(char))
+    refs = F.regexp_extract_all(text, F.lit(r"(&(?:#[xX][0-9a-fA-F]+|#[0-9]+|[A-Za-z][A-Za-z0-9]*);)"), F.lit(1))
+    text = F.aggregate(F.array_remove(refs, "&amp;"), text, lambda acc, ref: F.replace(acc, ref, _referred(ref)))
     text = F.replace(text, F.lit("&amp;"), F.lit("&"))  # last, so "&amp;lt;" stays "&lt;"
     text = F.regexp_replace(text, r"[\s\x{A0}]+", " ")
     return F.regexp_replace(text, r"^ | $", "")
