@@ -112,6 +112,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hashes that span_hashes gives of every `size` consecutive bytes."""
+    up, down = _powers(max(12, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[: len(data) - size + 1])
+
+
 def window_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all `size` consecutive words of a text, and the index of each one's first word."""
     count = len(hashes) - size + 1
