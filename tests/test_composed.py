@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import TABLES, assert_same, rows_of
 from tests.conftest import data_root
+from wattline.operators.forecast import robust_fit
 from wattline.plans import energy_jobs as ej
 from wattline.plans import feature_jobs as fj
 from wattline.plans import forecast_jobs as fo
@@ -167,6 +168,11 @@ def test_temperature_sensitivity_matches_numpy(spark, data_dir):
             assert math.isclose(r["intercept"], intercept, rel_tol=1e-6, abs_tol=1e-9)
 
 
+def test_fit_without_history_keeps_the_baseline(spark):
+    rows = spark.createDataFrame([(5.0, None, None), (7.0, None, None)], "y double, a double, b double")
+    assert robust_fit(rows, ["a", "b"], "y", baseline="b") == {None: [0.0, 0.0, 1.0]}
+
+
 def test_forecasts_beat_their_baselines(spark):
     d = os.path.join(data_root(), "sf0.01")
     f = fo.forecast_hourly_total(spark, d)

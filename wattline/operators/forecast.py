@@ -130,6 +130,8 @@ def robust_fit(rows: DataFrame, features: list[str], label: str, group: str | No
     scale = scored.groupBy("_g").agg(F.percentile_approx("_r", 0.5, 1000).alias("_mad"))
     kept = scored.join(F.broadcast(scale), "_g").where(F.col("_r") <= trim * 1.4826 * F.col("_mad") + 1e-9)
     second = fit_least_squares(kept, features, label, "_g")
+    if not second:  # no row has the label and all features yet
+        return {k: [0.0] + [float(f == baseline) for f in features] for k in first}
     if baseline is None:
         return {(k if group else None): v for k, v in second.items()}
     idx = features.index(baseline) + 1
