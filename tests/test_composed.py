@@ -8,6 +8,7 @@ forecasts against their quality bars.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tests.compare import TABLES, assert_same, rows_of
 from tests.conftest import data_root
-from wattline.operators.forecast import robust_fit
 from wattline.plans import energy_jobs as ej
 from wattline.plans import feature_jobs as fj
 from wattline.plans import forecast_jobs as fo
@@ -168,15 +168,57 @@ def test_temperature_sensitivity_matches_numpy(spark, data_dir):
             assert math.isclose(r["intercept"], intercept, rel_tol=1e-6, abs_tol=1e-9)
 
 
-def test_fit_without_history_keeps_the_baseline(spark):
-    rows = spark.createDataFrame([(5.0, None, None), (7.0, None, None)], "y double, a double, b double")
-    assert robust_fit(rows, ["a", "b"], "y", baseline="b") == {None: [0.0, 0.0, 1.0]}
+@pytest.fixture(scope="module")
+def made_up_hours():
+    """Invented hours of three homes that end on different days; one has only two days."""
+    rng = np.random.default_rng(1)
+    rows = []
+    for house, first, n in (("a", 0, 24 * 40), ("b", 24 * 9 + 5, 24 * 50), ("c", 24 * 20, 48)):
+        for i in range(first, first + n):
+            power = None if rng.random() < 0.05 else float(300 + 20 * (i % 24) + rng.normal(0, 20))
+            rows.append((house, dt.datetime(2022, 3, 1) + dt.timedelta(hours=i), power, None if i % 7 == 0 else 40 + i % 24))
+    return rows
+
+
+HOURS = "house string, datetime timestamp_ntz, ap_total double, temp_int long"
+
+
+def test_later_power_never_changes_a_forecast(spark, made_up_hours):
+    def last_week(rows):
+        found = fo.weekly_forecasts(spark.createDataFrame(rows, HOURS)).where("week = 1").collect()
+        return {(r["house"], r["datetime"]): (r["week_start"], r["predicted_w"]) for r in found}
+
+    before = last_week(made_up_hours)
+    assert len(before) == 168 + 168 + 48 and all(p >= 0 for _, p in before.values())
+    for house in "abc":
+        start = next(s for (h, _), (s, _) in before.items() if h == house)
+        changed = last_week([(h, t, None if t.hour == 3 else 9e4, w) if t >= start else (h, t, p, w) for h, t, p, w in made_up_hours])
+        assert {k: v for k, v in changed.items() if k[0] == house} == {k: v for k, v in before.items() if k[0] == house}
+
+
+def test_daily_forecasts_use_earlier_days_only(spark, made_up_hours):
+    def of(rows):
+        return {(r["house"], r["date"]): r["predicted_kwh"] for r in fo.daily_forecasts(spark.createDataFrame(rows, HOURS)).collect()}
+
+    whole = [(h, t, p or 400.0, w) for h, t, p, w in made_up_hours]
+    day = dt.date(2022, 3, 20)
+    before, changed = of(whole), of([(h, t, 9e4 if t.date() >= day else p, w) for h, t, p, w in whole])
+    assert {k: v for k, v in changed.items() if k[1] <= day} == {k: v for k, v in before.items() if k[1] <= day}
+    assert before[("a", dt.date(2022, 3, 1))] == 0.0  # no energy is known before this day
+
+
+def test_forecasts_without_any_power(spark):
+    none = spark.createDataFrame([("a", dt.datetime(2022, 3, 1, h), None, None) for h in range(24)], HOURS)
+    assert {r["predicted_w"] for r in fo.weekly_forecasts(none).collect()} == {0.0}
+    assert fo.weekly_forecasts(none.limit(0)).count() == 0
+    assert fo.daily_forecasts(none).count() == 0
 
 
 def test_forecasts_beat_their_baselines(spark):
     d = os.path.join(data_root(), "sf0.01")
     f = fo.forecast_hourly_total(spark, d)
-    lags = fo._prepared(spark, d).select("house", "datetime", "lag_w1")
+    filled = fj.fill_features(fj.hourly_power_with_weather_all_houses(spark, d))
+    lags = filled.select("house", (F.col("datetime") + F.expr("interval 7 days")).alias("datetime"), F.col("ap_total").alias("lag_w1"))
     j = f.join(lags, ["house", "datetime"]).where(F.col("lag_w1").isNotNull())
     model, naive = j.agg(F.avg(F.abs(F.col("predicted_w") - F.col("actual_w"))),
                          F.avg(F.abs(F.col("lag_w1") - F.col("actual_w")))).first()

@@ -1,16 +1,15 @@
-"""Least-squares forecasting on hourly and daily energy series.
+"""Ridge regression on earlier days only, for hourly and daily energy series.
 
-Models are linear in a handful of lagged values. Fitting aggregates the
-normal equations (``X'X`` and ``X'y``) on the executors, one small set of
-sums per model, and solves each tiny system on the driver, like Spark ML's
-normal-equation solver; many models (one per backtest fold) are fitted in a
-single pass over the data.
+Every forecast has a cutoff day and comes from models fitted on all rows before that
+day. Fitting sums the normal equations (``X'X`` and ``X'y``) per day on the
+executors; running totals over the days then give the models of every cutoff, so no
+training row is copied per cutoff.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.operators.impute import value_at_offset
@@ -18,134 +17,82 @@ from wattline.operators.impute import value_at_offset
 WEEK_SECONDS = 7 * 86_400
 
 
-def weekly_lags(df: DataFrame, value: str, weeks: int = 4, keys: list[str] | None = None,
-                time_col: str = "datetime", prefix: str = "lag_w") -> DataFrame:
-    """Add ``<prefix>1..<prefix>N``: ``value`` at the same hour 1..N weeks earlier.
+def damped(value: Column | str, unit: float) -> Column:
+    """``value`` on a scale that is linear below ``unit`` and logarithmic above.
 
-    Missing older lags fall back to the next newer one, so a row has either
-    all lags or none.
+    Meter faults put huge spikes into a few hourly means. On this scale they count for
+    little, so that models can be fitted on every row.
     """
-    keys = ["house"] if keys is None else keys
-    offsets = {f"_raw{k}": -k * WEEK_SECONDS for k in range(1, weeks + 1)}
-    out = value_at_offset(df, value, offsets, keys, time_col)
-    for k in range(1, weeks + 1):
-        filled = F.col(f"_raw{k}") if k == 1 else F.coalesce(F.col(f"_raw{k}"), F.col(f"{prefix}{k - 1}"))
-        out = out.withColumn(f"{prefix}{k}", filled)
-    lags = F.array(*[F.col(f"{prefix}{k}") for k in range(1, weeks + 1)])
-    out = out.withColumn(f"{prefix}_median", F.when(F.col(f"{prefix}1").isNotNull(), F.array_sort(lags)).getItem(
-        (weeks - 1) // 2) / 2 + F.array_sort(lags).getItem(weeks // 2) / 2)
-    return out.drop(*offsets)
+    return F.asinh(F.col(value) / unit if isinstance(value, str) else value / unit)
 
 
-def normal_sums(rows: DataFrame, features: list[str], label: str, group: str | None = None) -> dict:
-    """Per ``group`` value, ``(n, X'X, X'y)`` of ``label ~ 1 + features``, summed on the executors.
+def undamped(value: Column, unit: float) -> Column:
+    """The power or energy that :func:`damped` took to ``value``, 0 where that is negative."""
+    return F.greatest(F.sinh(value) * unit, F.lit(0.0))
 
-    Rows with a NULL feature or label are skipped. Only the small sums reach
-    the driver: one ``(p+1)^2`` block per group.
-    """
-    xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
-    y = F.col(label).cast("double")
-    ok = y.isNotNull()
-    for f in features:
-        ok = ok & F.col(f).isNotNull()
-    p = len(xs)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.sum(xs[i] * xs[j]).alias(f"xx_{i}_{j}"))
-        aggs.append(F.sum(xs[i] * y).alias(f"xy_{i}"))
-    base = rows.where(ok)
-    grouped = base.groupBy(group).agg(*aggs) if group else base.agg(*aggs)
-    out = {}
-    for r in grouped.collect():
-        xx = np.zeros((p, p))
-        xy = np.zeros(p)
-        for i in range(p):
-            xy[i] = r[f"xy_{i}"] or 0.0
-            for j in range(i, p):
-                xx[i, j] = xx[j, i] = r[f"xx_{i}_{j}"] or 0.0
-        out[r[group] if group else None] = (r["n"], xx, xy)
-    return out
-
-
-def solve(n: int, xx, xy, ridge: float = 1e-6) -> list[float]:
-    """Coefficients from normal-equation sums; the mean label when there are too few rows."""
-    p = len(xy)
-    if n <= p:
-        coef = np.zeros(p)
-        coef[0] = xy[0] / n if n else 0.0
-    else:
-        scale = np.maximum(np.diag(xx), 1.0)
-        coef = np.linalg.solve(xx + ridge * np.diag(scale), xy)
-    return [float(c) for c in coef]
-
-
-def fit_least_squares(rows: DataFrame, features: list[str], label: str, group: str | None = None,
-                      ridge: float = 1e-6) -> dict:
-    """Fit ``label ~ 1 + features`` per ``group`` value; returns ``{group: coefficients}``.
-
-    A small ridge term keeps the systems well conditioned; a group with too
-    few rows gets the mean label as its only (intercept) coefficient.
-    """
-    return {k: solve(n, xx, xy, ridge) for k, (n, xx, xy) in normal_sums(rows, features, label, group).items()}
 
+def median_of(values: Column) -> Column:
+    """The median of an array's non-null values; NULL when there are none."""
+    known = F.array_sort(F.array_compact(values))
+    n = F.size(known)
+    return F.when(n > 0, (F.get(known, ((n - 1) / 2).cast("int")) + F.get(known, (n / 2).cast("int"))) / 2)
 
-def coefficient_table(spark: SparkSession, coefs: dict, group: str, group_type: str = "int") -> DataFrame:
-    """The fitted coefficients as a small DataFrame keyed by ``group`` (one row per model)."""
-    rows = [(k, v) for k, v in coefs.items()]
-    return spark.createDataFrame(rows, f"{group} {group_type}, coef array<double>")
 
+def weekly_lags(df: DataFrame, value: str, weeks: int = 4, keys: list[str] | None = None,
+                time_col: str = "datetime") -> DataFrame:
+    """Add ``lag_w1``, ``value`` one week earlier, and ``lag_median``, its median 1 to ``weeks`` weeks earlier."""
+    offsets = {f"lag_w{k}": -k * WEEK_SECONDS for k in range(1, weeks + 1)}
+    out = value_at_offset(df, value, offsets, keys, time_col)
+    return out.withColumn("lag_median", median_of(F.array(*offsets))).drop(*list(offsets)[1:])
 
-def linear_prediction(features: list[str], coef: Column | list[float]) -> Column:
-    """``coef[0] + sum(coef[i] * feature_i)`` for a coefficient array column or list."""
-    if isinstance(coef, list):
-        out = F.lit(coef[0])
-        for i, f in enumerate(features, start=1):
-            out = out + F.lit(coef[i]) * F.col(f)
-        return out
-    out = coef[0]
-    for i, f in enumerate(features, start=1):
-        out = out + coef[i] * F.col(f)
-    return out
 
+def fit_before_each_day(rows: DataFrame, features: list[str], label: str, day: str, slot: str,
+                        ridge: float = 1.0) -> DataFrame:
+    """``(fit_day, fit_slot, coef)``: models of ``label ~ 1 + features`` from the rows of earlier days.
 
-def robust_fit(rows: DataFrame, features: list[str], label: str, group: str | None = None,
-               baseline: str | None = None, trim: float = 3.0) -> dict:
-    """Least squares refitted without gross outliers, per ``group``.
+    Each ``slot`` (an integer column, such as the hour) has its own model, drawn towards
+    the model of all slots, which is drawn towards 0; ``ridge`` is how many rows
+    that pull weighs. So one rule serves histories of any length. The days run from the first one in
+    ``rows`` to the day after the last. Rows without a label teach nothing; features must not be NULL.
 
-    Meter faults put huge spikes into a few hourly means, which would drag a
-    plain least-squares fit. A first fit gives residuals; rows beyond
-    ``trim`` robust standard deviations (1.4826 times the median absolute
-    residual) are dropped and the model is fitted again. With ``baseline``,
-    a group keeps the plain baseline forecast (coefficient 1 on that
-    feature) when it has the lower mean absolute error on the training rows.
+    The sums that reach the driver are one small row per day and slot: their number
+    grows with the calendar, not with the homes.
     """
-    first = fit_least_squares(rows, features, label, group)
-    keyed = rows.withColumn("_g", F.col(group) if group else F.lit(0))
-    table = {(k if group else 0): v for k, v in first.items()}
-    coef_col = F.create_map(*[x for k, v in table.items() for x in (F.lit(k), F.array(*[F.lit(c) for c in v]))])
-    pred = linear_prediction(features, coef_col[F.col("_g")])
-    resid = F.abs(F.col(label) - pred)
-    scored = keyed.withColumn("_r", resid).where(F.col("_r").isNotNull())
-    scale = scored.groupBy("_g").agg(F.percentile_approx("_r", 0.5, 1000).alias("_mad"))
-    kept = scored.join(F.broadcast(scale), "_g").where(F.col("_r") <= trim * 1.4826 * F.col("_mad") + 1e-9)
-    second = fit_least_squares(kept, features, label, "_g")
-    if not second:  # no row has the label and all features yet
-        return {k: [0.0] + [float(f == baseline) for f in features] for k in first}
-    if baseline is None:
-        return {(k if group else None): v for k, v in second.items()}
-    idx = features.index(baseline) + 1
-    plain = {k: [0.0] * (len(features) + 1) for k in second}
-    for v in plain.values():
-        v[idx] = 1.0
-    both = F.create_map(*[x for k, v in second.items() for x in (F.lit(k), F.array(*[F.lit(c) for c in v]))])
-    err = keyed.select("_g", F.abs(F.col(label) - linear_prediction(features, both[F.col("_g")])).alias("_m"),
-                       F.abs(F.col(label) - F.col(baseline)).alias("_b")).where(
-        F.col("_m").isNotNull() & F.col("_b").isNotNull())
-    errors = {r["_g"]: (r["m"], r["b"]) for r in err.groupBy("_g").agg(
-        F.avg("_m").alias("m"), F.avg("_b").alias("b")).collect()}
-    out = {}
-    for k, v in second.items():
-        m, b = errors.get(k, (None, None))
-        out[k if group else None] = plain[k] if (m is not None and b is not None and b <= m) else v
-    return out
+    x = [F.lit(1.0), *[F.col(f).cast("double") for f in features]]
+    p = len(x)
+    upper = np.triu_indices(p)
+    products = [x[i] * x[j] for i, j in zip(*upper)] + [a * F.col(label) for a in x]
+    known = [F.coalesce(F.sum(F.when(F.col(label).isNotNull(), c)), F.lit(0.0)) for c in products]
+    sums = rows.groupBy(F.unix_date(day).alias("day"), F.col(slot).alias("slot")).agg(F.array(*known).alias("sums")).collect()
+    schema = "fit_day date, fit_slot int, coef array<double>"
+    if not sums:
+        return rows.sparkSession.createDataFrame([], schema)
+    days, slots = np.array([r["day"] for r in sums]), np.array([r["slot"] for r in sums])
+    first, names = days.min(), np.unique(slots)
+    total = np.zeros((days.max() - first + 2, len(names), len(products)))
+    total[days - first + 1, np.searchsorted(names, slots)] = [r["sums"] for r in sums]
+    total = total.cumsum(axis=0)
+
+    def solve(part, prior):
+        xx = np.zeros((*part.shape[:-1], p, p))
+        xx[..., upper[0], upper[1]] = xx[..., upper[1], upper[0]] = part[..., : len(upper[0])]
+        return np.linalg.solve(xx + ridge * np.eye(p), (part[..., len(upper[0]) :] + ridge * prior)[..., None])[..., 0]
+
+    coef = solve(total, solve(total.sum(axis=1, keepdims=True), 0.0))
+    dates = np.datetime64(0, "D") + first + np.arange(len(total))
+    table = [(d, int(s), c.tolist()) for d, of_day in zip(dates.tolist(), coef) for s, c in zip(names, of_day)]
+    return rows.sparkSession.createDataFrame(table, schema)
+
+
+def forecast_from_earlier_days(rows: DataFrame, features: list[str], label: str, day: str, slot: str, cutoff: str,
+                               out: str, ridge: float = 1.0) -> DataFrame:
+    """Add ``out``: the forecast of ``label`` by a model of all rows whose ``day`` is before the row's own ``cutoff``.
+
+    A cutoff lies at most one day after the last day. Without any earlier row the forecast is 0. See :func:`fit_before_each_day` for ``slot`` and ``ridge``.
+    """
+    fits = fit_before_each_day(rows, features, label, day, slot, ridge)
+    on = (F.col(cutoff) == F.col("fit_day")) & (F.col(slot) == F.col("fit_slot"))
+    forecast = F.col("coef")[0]
+    for i, f in enumerate(features, start=1):
+        forecast = forecast + F.col("coef")[i] * F.col(f)
+    return rows.join(fits, on, "left").select(*rows.columns, F.coalesce(forecast, F.lit(0.0)).alias(out))

@@ -1,149 +1,112 @@
 """Forecasts of household power and energy, and their rolling-origin backtest.
 
-All models are trained only on rows that precede the forecast period of
-the row's own house, pooled over houses, and use only values that precede
-the forecast period (weekly lags of filled power, earlier days' energy),
-plus the calendar and weather of the forecast time itself.
+Models are pooled over all homes. A forecast uses only power measured before its
+cutoff (the start of the forecast week, or the forecast day), by any home, plus the
+calendar and weather of the forecast time. Gaps are not filled, since filling
+could carry later power back.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattline.catalogue import ON_THRESHOLD_W
-from wattline.functions.timefn import ntz_seconds
+from wattline.functions.timefn import epoch_ntz, ntz_seconds
 from wattline.operators import forecast as fc
-from wattline.operators.features import add_calendar, add_on_off
-from wattline.operators.impute import impute, numeric_columns
-from wattline.operators.resample import widen_channels
-from wattline.plans.common import merged_clean_weather, samples
-from wattline.plans.feature_jobs import joined_hours
-from wattline.sources.tables import HOURLY_FEATURES, read_table
-
-HOUR_FEATURES = ["lag_w_median", "lag_w1"]
+from wattline.plans.common import work_dir
+from wattline.plans.feature_jobs import weather_join
+
 WEEK_HOURS = 168
+HOUR_FEATURES = ["weekend", "warmth", "usual"]
+DAY_FEATURES = ["weekend", "warmth"]
+#: Where power (W) and daily energy (kWh) start to count by their logarithm.
+WATTS, KWH = 100.0, 1.0
+#: A missing temperature (in degrees Fahrenheit) and a home without power in earlier weeks count as these.
+MILD, TYPICAL_W = 50.0, 400.0
 
 
-def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filled hourly feature table (as the feature build makes it) plus the unfilled ``actual_w``."""
-    hours = joined_hours(widen_channels(samples(spark, data_dir)), read_table(spark, data_dir, "households"),
-                         merged_clean_weather(spark, data_dir, keep_row_no=True))
-    table = add_calendar(hours).select(*[c for c in HOURLY_FEATURES.fieldNames() if not c.startswith("i_")])
-    filled = add_on_off(impute(table, numeric_columns(table)), ON_THRESHOLD_W)
-    actual = table.select("house", "datetime", F.col("ap_total").alias("actual_w"))
-    return filled.join(actual, ["house", "datetime"])
+def home_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total power and temperature of every home and hour, unfilled; stored, since forecasts read them more than once."""
+    folder = work_dir(spark, "home-hours")
+    hours = weather_join(spark, data_dir).select("house", "datetime", "ap_total", "temp_int")
+    hours.write.parquet(folder)
+    return spark.read.schema(hours.schema).parquet(folder)
 
 
-def _with_blocks(df: DataFrame) -> DataFrame:
-    """Add grid start/end per house and ``block``: 1 for the last 168 hours, 2 for the week before, ..."""
-    house = Window.partitionBy("house")
-    t = ntz_seconds("datetime")
-    return (df.withColumn("_t", t)
-            .withColumn("_end", F.max("_t").over(house)).withColumn("_start", F.min("_t").over(house))
-            .withColumn("block", ((F.col("_end") - F.col("_t")) / (WEEK_HOURS * 3600)).cast("long") + 1))
+def _weekend(day: str) -> Column:
+    return (F.weekday(day) >= 5).cast("double")
+
 
+def _warmth(temperature: str) -> Column:
+    return F.coalesce((F.col(temperature) - MILD) / 20, F.lit(0.0))
 
-def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = feature_frame(spark, data_dir).select("house", "datetime", "ap_total", "actual_w", "temp_int")
-    return _with_blocks(fc.weekly_lags(f, "ap_total"))
 
+def weekly_forecasts(hours: DataFrame) -> DataFrame:
+    """Forecast every hour from the power before its week.
 
-def _fallback(train: DataFrame) -> tuple[DataFrame, float]:
-    per_house = train.groupBy("house").agg(F.avg("actual_w").alias("_house_mean"))
-    overall = train.agg(F.avg("actual_w")).first()[0]
-    return per_house, float(overall or 0.0)
+    ``hours`` has ``house``, ``datetime``, ``ap_total`` and ``temp_int``. A home's weeks are
+    blocks of 168 hours counted back from its last hour. Adds ``predicted_w``, ``week`` (1 is the
+    last), ``week_start``, ``first_hour`` of the home, and ``lag_w1``, the power one week earlier.
+    """
+    house = Window.partitionBy("house")
+    at = ntz_seconds("datetime")
+    rows = fc.weekly_lags(hours.select("house", "datetime", "ap_total", "temp_int"), "ap_total")
+    rows = rows.withColumn("week", F.floor((F.max(at).over(house) - at) / fc.WEEK_SECONDS) + 1)
+    start = F.max(at).over(house) - F.col("week") * fc.WEEK_SECONDS + 3600
+    rows = rows.select(
+        "*", F.timestamp_add("SECOND", start, epoch_ntz()).alias("week_start"), F.min("datetime").over(house).alias("first_hour"),
+        F.to_date("datetime").alias("day"), F.hour("datetime").alias("hour"), fc.damped("ap_total", WATTS).alias("label"),
+        _weekend("datetime").alias("weekend"), _warmth("temp_int").alias("warmth"),
+        (fc.damped(F.coalesce("lag_median", F.lit(TYPICAL_W)), WATTS) - fc.damped(F.lit(TYPICAL_W), WATTS)).alias("usual"),
+    ).withColumn("cutoff", F.to_date("week_start"))
+    found = fc.forecast_from_earlier_days(rows, HOUR_FEATURES, "label", "day", "hour", "cutoff", "forecast")
+    return found.select(*hours.columns, fc.undamped(F.col("forecast"), WATTS).alias("predicted_w"),
+                        "week", "week_start", "first_hour", "lag_w1")
 
 
 def forecast_hourly_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly total power of each home's final week, from weekly lags, pooled least squares."""
-    # several small fitting passes read these hourly rows; keep them instead of rebuilding them
-    rows = _prepared(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    train = rows.where(F.col("block") > 1)
-    coef = fc.robust_fit(train, HOUR_FEATURES, "actual_w", baseline="lag_w_median")[None]
-    per_house, overall = _fallback(train)
-    test = rows.where((F.col("block") == 1) & F.col("actual_w").isNotNull()).join(per_house, "house", "left")
-    pred = F.coalesce(fc.linear_prediction(HOUR_FEATURES, coef), F.col("_house_mean"), F.lit(overall))
-    return test.select("house", "datetime", "actual_w", F.greatest(pred, F.lit(0.0)).alias("predicted_w"))
-
-
-def forecast_backtest(spark: SparkSession, data_dir: str, warmup_weeks: int = 4, trim: float = 3.0) -> DataFrame:
-    """Rolling-origin evaluation: per house and weekly fold, model MAE vs seasonal-naive MAE.
-
-    Folds are the 168-hour blocks counted back from each house's last hour
-    that start at least ``warmup_weeks`` after its first hour. The model of
-    fold k is fitted on every house's rows that precede that house's fold k,
-    i.e. on all rows of blocks after k. So the normal equations are summed
-    once per block on the executors and each fold's system is a suffix sum
-    of those block sums: no row is copied per fold. Gross outliers (residual
-    from the 4-week median beyond ``trim`` robust deviations) are left out
-    of fitting, and when the fitted model does not beat that median on the
-    training rows overall, the median itself is the forecast.
+    """Hourly total power of each home's final week."""
+    found = weekly_forecasts(home_hours(spark, data_dir)).where("week = 1 and ap_total is not null")
+    return found.select("house", "datetime", F.col("ap_total").alias("actual_w"), "predicted_w")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, warmup_weeks: int = 4) -> DataFrame:
+    """Mean absolute error of the hourly forecasts and of last week's values, per home and week.
+
+    Weeks that start less than ``warmup_weeks`` after a home's first hour are left out.
     """
-    rows = _prepared(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    fold_start_t = F.col("_end") - F.col("block") * (WEEK_HOURS * 3600) + 3600
-    valid_fold = fold_start_t >= F.col("_start") + warmup_weeks * WEEK_HOURS * 3600
-    resid = F.abs(F.col("actual_w") - F.col("lag_w_median"))
-    train = rows.where((F.col("block") > 1) & resid.isNotNull())
-    mad = train.agg(F.percentile_approx(resid, 0.5, 1000)).first()[0] or 0.0
-    kept = train.where(resid <= trim * 1.4826 * mad + 1e-9)
-    per_block = fc.normal_sums(kept, HOUR_FEATURES, "actual_w", group="block")
-    blocks = sorted(per_block, reverse=True)
-    coefs, acc = {}, None
-    for b in blocks:  # from the oldest block: fold k = b - 1 trains on blocks >= b
-        n, xx, xy = per_block[b]
-        acc = (n, xx.copy(), xy.copy()) if acc is None else (acc[0] + n, acc[1] + xx, acc[2] + xy)
-        coefs[b - 1] = fc.solve(*acc)
-    overall = fc.solve(*acc) if acc else None
-    baseline = [0.0, 1.0] + [0.0] * (len(HOUR_FEATURES) - 1)
-    if overall is not None:
-        model_err, base_err = train.select(
-            F.abs(F.col("actual_w") - fc.linear_prediction(HOUR_FEATURES, overall)).alias("m"),
-            resid.alias("b")).agg(F.avg("m"), F.avg("b")).first()
-        if base_err is not None and model_err is not None and base_err <= model_err:
-            coefs = {k: baseline for k in coefs}
-    table = fc.coefficient_table(spark, {int(k): v for k, v in coefs.items() if k >= 1}, "fold", "long")
-    scored = (rows.where(valid_fold & F.col("actual_w").isNotNull())
-              .withColumn("fold", F.col("block"))
-              .join(F.broadcast(table), "fold", "left"))
-    pred = F.greatest(F.coalesce(fc.linear_prediction(HOUR_FEATURES, F.col("coef")), F.col("lag_w_median"),
-                                 F.lit(0.0)), F.lit(0.0))
-    fold_start = F.timestamp_add("SECOND", fold_start_t, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    return scored.groupBy("house", fold_start.alias("fold_start")).agg(
+    warm = F.timestamp_add("HOUR", F.lit(warmup_weeks * WEEK_HOURS), F.col("first_hour"))
+    found = weekly_forecasts(home_hours(spark, data_dir)).where((F.col("week_start") >= warm) & F.col("ap_total").isNotNull())
+    return found.groupBy("house", F.col("week_start").alias("fold_start")).agg(
         F.count(F.lit(1)).alias("n_hours"),
-        F.avg(F.abs(pred - F.col("actual_w"))).alias("mae"),
-        F.avg(F.abs(F.col("lag_w1") - F.col("actual_w"))).alias("naive_mae"))
+        F.avg(F.abs(F.col("predicted_w") - F.col("ap_total"))).alias("mae"),
+        F.avg(F.abs(F.col("lag_w1") - F.col("ap_total"))).alias("naive_mae"))
+
 
+def daily_forecasts(hours: DataFrame) -> DataFrame:
+    """Forecast the energy of every full day (24 hours with power) from the days before it.
 
-DAY_FEATURES = ["prev_kwh", "mean7_kwh", "week_ago_kwh", "mean_temp"]
+    The forecast is the median of the home's last seven full days, corrected for weekend and
+    temperature as all homes' earlier days teach. A home's first full day takes the level of all homes.
+    Returns ``house``, ``date``, ``energy_kwh``, ``predicted_kwh`` and ``days_left`` (1 is the home's last full day).
+    """
+    days = hours.groupBy("house", F.to_date("datetime").alias("date")).agg(
+        F.count("ap_total").alias("n"), (F.sum("ap_total") / 1000).alias("energy_kwh"), F.avg("temp_int").alias("temp"))
+    by_day = Window.partitionBy("house").orderBy("date")
+    energy = fc.damped("energy_kwh", KWH)
+    days = days.where("n = 24").select(
+        "house", "date", "energy_kwh", energy.alias("level"), F.lit(0).alias("slot"),
+        _weekend("date").alias("weekend"), _warmth("temp").alias("warmth"),
+        fc.median_of(F.collect_list(energy).over(by_day.rowsBetween(-7, -1))).alias("usual"),
+        F.row_number().over(Window.partitionBy("house").orderBy(F.desc("date"))).alias("days_left"))
+    days = days.withColumn("change", F.col("level") - F.col("usual"))
+    days = fc.forecast_from_earlier_days(days, [], "level", "date", "slot", "date", "common")
+    days = fc.forecast_from_earlier_days(days, DAY_FEATURES, "change", "date", "slot", "date", "expected", ridge=10.0)
+    forecast = fc.undamped(F.coalesce("usual", "common") + F.col("expected"), KWH)
+    return days.select("house", "date", "energy_kwh", forecast.alias("predicted_kwh"), "days_left")
 
 
 def forecast_next_day_energy(spark: SparkSession, data_dir: str, test_days: int = 14) -> DataFrame:
-    """Next-day energy of each home's last ``test_days`` full days from earlier full days and the day's weather."""
-    from wattline.plans.energy_jobs import daily_energy
-    from wattline.plans.feature_jobs import weather_join
-
-    days = daily_energy(spark, data_dir).where(F.col("hours_with_data") == 24)
-    temps = weather_join(spark, data_dir).groupBy("house", F.to_date("datetime").alias("date")).agg(
-        F.avg("temp_int").alias("mean_temp"))
-    d = days.join(temps, ["house", "date"], "left")
-    by_day = Window.partitionBy("house").orderBy("date")
-    order_desc = Window.partitionBy("house").orderBy(F.col("date").desc())
-    d = d.select(
-        "house", "date", "energy_kwh", "mean_temp",
-        F.lag("energy_kwh").over(by_day).alias("prev_kwh"),
-        F.avg("energy_kwh").over(by_day.rowsBetween(-7, -1)).alias("mean7_kwh"),
-        F.row_number().over(order_desc).alias("_from_end"),
-    )
-    week_ago = d.select("house", F.date_add("date", 7).alias("date"), F.col("energy_kwh").alias("week_ago_kwh"))
-    d = d.join(week_ago, ["house", "date"], "left").withColumn(
-        "week_ago_kwh", F.coalesce("week_ago_kwh", "mean7_kwh")).withColumn(
-        "mean_temp", F.coalesce("mean_temp", F.lit(0.0))).persist(StorageLevel.MEMORY_AND_DISK)
-    train = d.where(F.col("_from_end") > test_days)
-    coef = fc.robust_fit(train, DAY_FEATURES, "energy_kwh", baseline="mean7_kwh")[None]
-    overall = train.agg(F.avg("energy_kwh")).first()[0] or 0.0
-    test = d.where(F.col("_from_end") <= test_days)
-    pred = F.coalesce(fc.linear_prediction(DAY_FEATURES, coef), F.col("mean7_kwh"), F.lit(float(overall)))
-    return test.select("house", "date", F.col("energy_kwh").alias("actual_kwh"),
-                       F.greatest(pred, F.lit(0.0)).alias("predicted_kwh"))
+    """Next-day energy of each home's last ``test_days`` full days."""
+    found = daily_forecasts(home_hours(spark, data_dir)).where(F.col("days_left") <= test_days)
+    return found.select("house", "date", F.col("energy_kwh").alias("actual_kwh"), "predicted_kwh")
