@@ -18,6 +18,7 @@ from wattline.plans import meter_jobs as mj
 from wattline.plans import weather_jobs as wj
 from wattline.sources import meter
 from wattline.sources.page_store import read_page_table
+from wattline.sources.storage import overwrite_partitions
 from wattline.sources.tables import read_table
 from wattline.streaming import jobs as sj
 from wattline.streaming.sources import read_stream, run_available
@@ -122,3 +123,29 @@ def test_weather_clean_stream(spark, odd, scratch):
                                     read_stream(spark, page_landing, "weather_pages", glob="*.parquet"), out)
         run_available(q)
     _same(sj.read_clean(spark, out), wj.merge_weather_sources(spark, odd))
+
+
+def test_a_later_error_page_removes_the_rows_of_its_day(spark, scratch, odd):
+    pages, folder, out = read_table(spark, odd, "weather_pages"), os.path.join(scratch, "pages"), os.path.join(scratch, "weather")
+    raw = os.path.join(scratch, "raw")
+    read_table(spark, odd, "weather_raw").limit(0).write.parquet(raw)
+    good = wj.extract_weather_pages(spark, odd).select("station", "date").first()
+    day = pages.where((F.col("station") == good["station"]) & (F.col("date") == good["date"]))
+    later = day.limit(1).withColumn("html", F.lit("<p>no data</p>")).withColumn("fetched_at", F.expr("timestamp '2100-01-01'"))
+    for part, some in ((day, True), (later, False)):
+        part.write.mode("append").parquet(folder)
+        run_available(sj.weather_clean_stream(read_stream(spark, raw, "weather_raw", glob="*.parquet"),
+                                              read_stream(spark, folder, "weather_pages", glob="*.parquet"), out))
+        assert sj.read_clean(spark, out).isEmpty() != some
+
+
+def test_a_batch_that_stopped_while_replacing_is_restored(spark, scratch):
+    table = os.path.join(scratch, "table")
+    rows = spark.createDataFrame([(1, "kept", "d1"), (2, "new", "d1"), (3, "x", "d2")], "id int, v string, day string")
+    overwrite_partitions(rows, table, ["day"], batch_id=4)
+    # As after a stop between dropping the old partition and moving in the new one: the table lacks d1.
+    os.rename(os.path.join(table, "day=d1"), os.path.join(scratch, "lost"))
+    left = spark.read.schema(rows.schema).parquet(table)
+    assert left.count() == 1
+    overwrite_partitions(left.where("id = 2"), table, ["day"], batch_id=4)
+    _same(spark.read.schema(rows.schema).parquet(table), rows)

@@ -11,13 +11,14 @@ from wattline.sources.tables import WEATHER_PAGES
 PAGE_COLUMNS = ["station", "date", "url", "fetched_at", "html"]
 
 
-def merge_pages(spark: SparkSession, batch: DataFrame, table: str) -> None:
+def merge_pages(spark: SparkSession, batch: DataFrame, table: str, batch_id: int | None = None) -> None:
     """Upsert a batch of fetches: per (station, date) the latest fetch wins.
 
     Only the date partitions the batch touches are read and rewritten. The
     winner is a ``max`` over (fetched_at, html), so batches merge in any
     order, an older fetch arriving late never replaces a newer one, and
-    merging the same batch again changes nothing.
+    merging the same batch again changes nothing. A stream passes its ``batch_id``, so that
+    a batch that stopped half-way is completed when it runs again.
     """
     incoming = latest_pages(batch.select(*PAGE_COLUMNS))
     current = read_if_exists(spark, table, WEATHER_PAGES)
@@ -25,7 +26,7 @@ def merge_pages(spark: SparkSession, batch: DataFrame, table: str) -> None:
         touched = incoming.select("date").distinct()
         existing = current.select(*PAGE_COLUMNS).join(touched, "date", "left_semi")
         incoming = latest_pages(existing.unionByName(incoming))
-    overwrite_partitions(incoming.select(*PAGE_COLUMNS), table, ["date"])
+    overwrite_partitions(incoming.select(*PAGE_COLUMNS), table, ["date"], batch_id)
 
 
 def read_page_table(spark: SparkSession, table: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -19,14 +22,21 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str) -
         raise
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], batch_id: int | None = None) -> None:
     """Replace only the partitions of ``path`` that ``df`` holds rows for.
 
-    ``df`` is checkpointed first (to the session's checkpoint storage), so it
-    may be computed from the very table it replaces.
+    The rows are first written whole to ``_planned`` inside ``path``, so ``df`` may be
+    computed from the very table it replaces. Replacing is not atomic: a stop in
+    the middle can leave partitions missing. With the ``batch_id`` of a stream's micro-batch, which a
+    restarted stream runs again, the second attempt writes the rows planned by the first and
+    so restores them. Plans of batches that the stream has committed are no longer needed.
     """
-    df = df.checkpoint()
-    (df.sortWithinPartitions(*partition_cols).write.mode("overwrite")
+    spark = df.sparkSession
+    planned = f"{path}/_planned/{uuid.uuid4().hex if batch_id is None else batch_id}"
+    if read_if_exists(spark, f"{planned}-whole", "whole boolean") is None:
+        df.write.mode("overwrite").parquet(planned)
+        spark.range(1).select(F.lit(True).alias("whole")).coalesce(1).write.parquet(f"{planned}-whole")
+    (spark.read.schema(df.schema).parquet(planned).sortWithinPartitions(*partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
 
 
