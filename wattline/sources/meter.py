@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from wattline.catalogue import CHANNEL_OVERRIDES, DEFAULT_TZ
 from wattline.functions.timefn import epoch_ms_to_local
+from wattline.sources.storage import by_partition
 from wattline.sources.tables import METER_READINGS
 
 # Columns of the staged store, in order.
@@ -162,13 +163,11 @@ def read_meter_tree(spark: SparkSession, root: str, glob: str = "*.parquet*") ->
 def write_staged(samples: DataFrame, store: str, max_records_per_file: int = 5_000_000) -> None:
     """Write labelled samples to the staged store, replacing only touched partitions.
 
-    Rows are sorted by partition inside each task instead of shuffled by
-    partition key, so one busy house cannot overload one writer task, and
-    each task keeps a single file open at a time.
+    The rows of a house and day are brought together first, so that each partition gets
+    few files; adaptive execution splits those of a busy house over several tasks.
     """
     (
-        samples.select(*STAGED_COLUMNS)
-        .sortWithinPartitions("house", "date")
+        by_partition(samples.select(*STAGED_COLUMNS), ["house", "date"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)

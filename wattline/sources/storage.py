@@ -22,6 +22,11 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str) -
         raise
 
 
+def by_partition(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Bring the rows of a partition together before a write, so that it gets few files; large partitions are split."""
+    return df.hint("rebalance", *partition_cols).sortWithinPartitions(*partition_cols)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], batch_id: int | None = None) -> None:
     """Replace only the partitions of ``path`` that ``df`` holds rows for.
 
@@ -36,7 +41,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], ba
     if read_if_exists(spark, f"{planned}-whole", "whole boolean") is None:
         df.write.mode("overwrite").parquet(planned)
         spark.range(1).select(F.lit(True).alias("whole")).coalesce(1).write.parquet(f"{planned}-whole")
-    (spark.read.schema(df.schema).parquet(planned).sortWithinPartitions(*partition_cols).write.mode("overwrite")
+    rows = by_partition(spark.read.schema(df.schema).parquet(planned), partition_cols)
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
 
 
