@@ -28,14 +28,14 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order the documents so that sources take turns by their smoothed sizes."""
+    """Give the documents a position, by which sources take turns by their smoothed sizes."""
     return mixing.in_mixed_order(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts, in the order of the mix."""
+    """Encode the texts; each keeps its position in the mix."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY)
-    return byte_pairs.encode_texts(spark, docs, vocabulary, ids=True)
+    return byte_pairs.encode_texts(spark, docs, vocabulary, ids=True, more=["position"])
 
 
 STAGES = [

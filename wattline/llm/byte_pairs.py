@@ -13,7 +13,7 @@ import base64
 import hashlib
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -203,16 +203,18 @@ def _merges(content: bytes) -> Merges:
     return Merges.of({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token})
 
 
-def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: str, ids: bool = False) -> DataFrame:
+def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: str, ids: bool = False, more: Sequence[str] = ()) -> DataFrame:
     """Encode the column `text` by the rank file `vocabulary`, then decode the ids.
 
     Returns doc_id, n_tokens, ids_sha256 (of the ids as little-endian unsigned
     32-bit integers) and decoded_sha256 (of the decoded bytes), and with `ids`
     also the ids themselves. One row for each row of docs, repeated ones too; a null
-    text counts as empty and has no tokens. Only doc_id and text are read.
+    text counts as empty and has no tokens. Columns of docs that `more` names follow doc_id;
+    others than these, doc_id and text are not read.
     """
     with open(vocabulary, "rb") as file:
         content = spark.sparkContext.broadcast(file.read())
+    kept = ["doc_id", *more]
     schema = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * ids
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,13 +226,14 @@ def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: str, ids: boo
                 ends = np.concatenate([[0], np.cumsum(merges.sizes[tokens])])[bounds]
                 packed = tokens.astype("<u4")
                 digest = lambda data, cuts: [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
-                columns = [batch["doc_id"].slice(piece.first_row, len(piece)), pa.array(np.diff(bounds)), pa.array(digest(packed, bounds)), pa.array(digest(decoded, ends))]
+                columns = [*[batch[c].slice(piece.first_row, len(piece)) for c in kept], pa.array(np.diff(bounds)), pa.array(digest(packed, bounds)), pa.array(digest(decoded, ends))]
                 if ids:
                     columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens, pa.int32())))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * ids])
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept, "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * ids])
 
-    source = docs.select("doc_id", "text")
-    return source.mapInArrow(encode, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, {schema}")
+    source = docs.select(*kept, "text")
+    kinds = ", ".join(f"`{c}` {source.schema[c].dataType.simpleString()}" for c in kept)
+    return source.mapInArrow(encode, f"{kinds}, {schema}")
 
 
 def token_digests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

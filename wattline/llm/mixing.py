@@ -124,9 +124,12 @@ def interleave(docs: DataFrame, size: Column, block: int = BLOCK_CHARS, weights:
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
-    """The rows of docs sorted by their position in the mix, with the columns of docs."""
+    """The rows of docs with their `position` in the mix, sorted by it.
+
+    Files of a written table can be read in another order; the column keeps the place of each row.
+    """
     mixed = interleave(docs, F.length("text"), **options)
-    return mixed.repartitionByRange("position", "block").sortWithinPartitions("position", "block").select(*docs.columns)
+    return mixed.repartitionByRange("position", "block").sortWithinPartitions("position", "block").drop("block")
 
 
 def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
