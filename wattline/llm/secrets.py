@@ -35,8 +35,16 @@ BASE_RULES = (
     Rule("access", 1, r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", 1, r"[0-9a-f]{16,}"),
 )
+#: A line break, also one written as an escape, as in JSON.
+BREAK = r"(?:\s|\\[nr])"
+#: From the first line of a key to its last. Where that is missing, to the end of the headers and lines (or long words) of base64.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{BREAK}*+(?:Proc-Type|DEK-Info):[^\n\\]*+)*+(?:{BREAK}*+(?:[A-Za-z0-9+/]{{16,}}+=*+|(?<=(?:[\n\r]|\\[nr])[ \t]{{0,99}})[A-Za-z0-9+/]++=*+(?=[ \t]*(?:[\n\r]|\\[nr]|[\x22\x27,]|$))))*+)"
+)
 MORE_RULES = (
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", 2, PRIVATE_KEY),
     Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
     Rule("code_host", 1, r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", 1, r"xox[abprs]-[A-Za-z0-9-]{10,}"),
