@@ -16,8 +16,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
+    """Keep one document of each group of near-duplicates, linked from a similarity of 0.8 on."""
+    copies = near_duplicates.near_duplicates(docs, least_percent=80).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -12,6 +12,7 @@ only links that join components, so that no step emits the pairs of a group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ from wattline.llm.text import LOWER_VALUES, NOT_SPACE, Piece, mix, pieces, span_
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
 SKETCH = 64
-#: Estimates lie within this of the true similarity but for about one pair in 100,000.
-MARGIN = 0.2
+#: Estimates lie at most so many standard deviations below the true similarity but for a few pairs in 100,000.
+DEVIATIONS = 4.5
 #: So many of the retained values make inverted lists. Documents similar enough to link share at least
 #: SHARED of them, with the same certainty.
 LISTED = 16
@@ -162,13 +163,19 @@ def linked_in_blocks(lists: DataFrame, texts: DataFrame, least_percent: int) ->
     return dealt.join(texts, "doc_id").groupBy("value", "i", "j").applyInArrow(lambda table: links_between(table, least_percent), f"a {kind}, b {kind}")
 
 
+def least_estimate(least_percent: int) -> float:
+    """The least estimate from a sketch at which a pair may still have a similarity of least_percent."""
+    least = least_percent / 100
+    return least - DEVIATIONS * math.sqrt(least * (1 - least) / SKETCH)
+
+
 def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, least_percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     sketch = lambda side: classes.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
     text = lambda side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     estimate = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b"))) / F.size(union)
-    likely = pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(estimate >= least_percent / 100 - MARGIN).select("a", "b")
+    likely = pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(estimate >= least_estimate(least_percent)).select("a", "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
