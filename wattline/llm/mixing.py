@@ -1,10 +1,9 @@
 """Mixing sources to target weights as a proportional fair schedule.
 
-Each source is cut into blocks of equal size. Over a cycle of slots a source with
-m of L blocks has its i-th block released at i * L / m and due at (i + 1) * L / m;
-taking the released block that is due first keeps every source less than one
-block from its share at any time. Cycles are alike until a source runs
-out, so one schedule is made for each such phase, and all blocks find their place by arithmetic.
+Each source is cut into blocks of equal size. If all sources were poured out at once, each at the rate of
+its weight until it runs out, a block would begin and end at certain times. It is released at the one and due at the
+other; taking the released block that is due first keeps every source less than one
+block from its share at any time, however long the mix is.
 """
 
 from __future__ import annotations
@@ -16,8 +15,10 @@ from pyspark.sql import functions as F
 
 from wattline.llm.storage import read_corpus, shared_folder, written
 
-#: Slots of a full cycle, about; the finest weight is one of them.
+#: A source without a given weight weighs the sum of the given ones divided by this.
 CYCLE = 500
+#: Slots that are scheduled into one array.
+STRETCH = 500
 BLOCK_CHARS = 100_000
 #: Without given weights, a source weighs its size to this power, which lifts small ones.
 SMOOTHING = 0.7
@@ -27,55 +28,53 @@ MOST_SOURCES = 500
 
 
 def source_plan(sizes: DataFrame, block: int, weights: Mapping[str, float] | None, smoothing: float, cycle: int) -> DataFrame:
-    """One row: `plan` has the source, its rows, its slots in a full cycle and its blocks; `starts` the cycles from which another number of sources or blocks takes part."""
+    """One row: `plan` has the source, its rows, blocks and weight; `total` is the number of blocks.
+
+    `turns` has the slots `at` which sources run out. By then, a source of weight 1 would have
+    poured out `level` blocks; `rate` is the weight of the sources that are left.
+    """
     if weights:
         given = F.create_map(*[F.lit(x) for pair in weights.items() for x in (pair[0], float(pair[1]))])
         weight = F.coalesce(given[F.col("source")], F.lit(0.0))
     else:
         weight = F.pow(F.col("size").cast("double"), F.lit(smoothing))
-    listed = sizes.select("source", "size", "rows", weight.alias("weight")).groupBy().agg(F.array_sort(F.collect_list(F.struct("source", "size", "rows", "weight"))).alias("sources"))
-    total = F.aggregate("sources", F.lit(0.0), lambda t, x: t + x["weight"])
-    plan = listed.withColumn("total", total).select(
-        F.transform("sources", lambda x: F.struct(
-            x["source"].alias("source"),
-            x["rows"].alias("rows"),
-            F.greatest(F.round(x["weight"] / F.greatest(F.col("total"), F.lit(1e-300)) * cycle), F.lit(1)).cast("long").alias("quota"),
-            (F.floor((x["size"] - 1) / block) + 1).cast("long").alias("blocks"),
-        )).alias("plan")
-    )
-    ends = F.flatten(F.transform("plan", lambda x: F.array(F.floor(x["blocks"] / x["quota"]), F.ceil(x["blocks"] / x["quota"]))))
-    return plan.withColumn("starts", F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), ends))))
-
-
-def phases(plan: DataFrame) -> DataFrame:
-    """Rows of (first_cycle, next_cycle, offset, takes): cycles in which each source has the same number of blocks."""
-    return (
-        plan.select("plan", F.posexplode("starts").alias("phase", "first_cycle"))
-        .select(
-            "phase",
-            "first_cycle",
-            F.transform("plan", lambda x: F.greatest(F.least(x["quota"], x["blocks"] - F.col("first_cycle") * x["quota"]), F.lit(0).cast("long"))).alias("takes"),
-            F.aggregate("plan", F.lit(0).cast("long"), lambda t, x: t + F.least(x["blocks"], F.col("first_cycle") * x["quota"])).alias("offset"),
-        )
-        .withColumn("length", F.aggregate("takes", F.lit(0).cast("long"), lambda t, x: t + x))
-        .where("length > 0")
-    )
-
-
-#: The source of each slot: of the blocks that are released, the one due first, then the one of the first source.
-EARLIEST_DEADLINE_FIRST = """
+    blocks = (F.floor((F.col("size") - 1) / block) + 1).cast("long")
+    listed = sizes.select(F.struct("source", "rows", blocks.alias("blocks"), weight.alias("weight")).alias("x")).groupBy().agg(F.array_sort(F.collect_list("x")).alias("sources"))
+    add = lambda of, value, start=0.0: F.aggregate(of, F.lit(start), lambda t, x: t + value(x))
+    least = F.greatest(add("sources", lambda x: x["weight"]), F.lit(1e-300)) / cycle
+    plan = listed.withColumn("least", least).select(F.transform("sources", lambda x: x.withField("weight", F.when(x["weight"] > 0, x["weight"]).otherwise(F.col("least")))).alias("plan"))
+    levels = F.array_distinct(F.concat(F.array(F.lit(0.0)), F.transform("plan", lambda x: x["blocks"] / x["weight"])))
+    turns = F.transform(levels, lambda level: F.struct(
+        add("plan", lambda x: F.least(x["blocks"].cast("double"), x["weight"] * level)).alias("at"),
+        level.alias("level"),
+        add("plan", lambda x: F.when(x["blocks"] / x["weight"] > level, x["weight"]).otherwise(0.0)).alias("rate"),
+    ))
+    total = F.aggregate("plan", F.lit(0).cast("long"), lambda t, x: t + x["blocks"])
+    return plan.select("plan", total.alias("total"), F.array_sort(F.filter(turns, lambda x: x["rate"] > 0)).alias("turns"))
+
+
+#: The source and block of each slot, in stretches: of the blocks that are released, the one due first, then the one of the first source.
+#: A block that is released just at the end of a slot has to wait, also where rounding puts it before.
+EARLIEST_DEADLINE_FIRST = f"""
     aggregate(
-        sequence(0L, length - 1),
-        named_struct('done', transform(takes, x -> 0L), 'order', cast(array() as array<int>)),
-        (state, slot) -> transform(
-            array(array_min(transform(takes, (take, i) ->
-                if(state.done[i] < take and (state.done[i] * length) div take <= slot,
-                   named_struct('due', ((state.done[i] + 1) * length + take - 1) div take, 'source', i),
-                   null)))),
-            next -> named_struct(
-                'done', transform(state.done, (n, i) -> if(i = next.source, n + 1, n)),
-                'order', concat(state.order, array(next.source))))[0],
-        state -> state.order)
+        sequence(0L, (total - 1) div {STRETCH}),
+        named_struct('done', transform(plan, x -> 0L), 'order', cast(array() as array<array<struct<number: int, block: bigint>>>)),
+        (all, stretch) -> transform(
+            array(aggregate(
+                sequence(stretch * {STRETCH}, least(total, (stretch + 1) * {STRETCH}) - 1),
+                named_struct('done', all.done, 'order', cast(array() as array<struct<number: int, block: bigint>>)),
+                (state, slot) -> transform(
+                    transform(
+                        transform(array(element_at(filter(turns, x -> x.at <= slot + 1), -1)), x -> x.level + (slot + 1 - x.at) / x.rate),
+                        level -> array_min(transform(plan, (x, i) ->
+                            if(state.done[i] < x.blocks,
+                               named_struct('early', state.done[i] / x.weight >= level * (1 - 1e-12D), 'due', (state.done[i] + 1) / x.weight, 'number', i, 'block', state.done[i]),
+                               null)))),
+                    next -> named_struct(
+                        'done', transform(state.done, (n, i) -> if(i = next.number, n + 1, n)),
+                        'order', concat(state.order, array(named_struct('number', next.number, 'block', next.block)))))[0])),
+            part -> named_struct('done', part.done, 'order', concat(all.order, array(part.order))))[0],
+        all -> all.order)
 """
 
 
@@ -84,7 +83,7 @@ def interleave(docs: DataFrame, size: Column, block: int = BLOCK_CHARS, weights:
 
     size says how much a row counts, such as its characters. Rows of a source are dealt to blocks in
     an order given by a hash. All rows stay: when a source has run out, the others share its slots by their weights.
-    Sources without a given weight have the smallest. Null is a source of its own, and rows of no size are kept.
+    Sources without a given weight share in with 1 / cycle of the sum of the given ones. Null is a source of its own, and rows of no size are kept.
     A row longer than a block leaves the positions that it runs over empty.
     Columns named block or position in docs are replaced. More than MOST_SOURCES sources are an error, as
     the schedule weighs all of them against each other for each slot.
@@ -100,26 +99,25 @@ def interleave(docs: DataFrame, size: Column, block: int = BLOCK_CHARS, weights:
     if sizes.count() > MOST_SOURCES:
         raise ValueError(f"docs has more than {MOST_SOURCES} sources")
     plan = source_plan(sizes, block, weights, smoothing, cycle)
-    known = F.broadcast(plan.select("starts", F.posexplode("plan").alias("number", "own")).select("starts", "number", "own.*"))
+    known = F.broadcast(plan.select(F.posexplode("plan").alias("number", "own")).select("number", "own.source", "own.rows", "own.blocks"))
+    stretches = plan.where("total > 0").select(F.posexplode(F.expr(EARLIEST_DEADLINE_FIRST)).alias("stretch", "part"))
+    slots = stretches.select("stretch", F.posexplode("part").alias("slot", "x")).select("x.number", "x.block", (F.col("stretch").cast("long") * STRETCH + F.col("slot")).alias("position"))
+    slots = written(slots, shared_folder(docs.sparkSession, "mix-slots"))
 
     # Number the rows of a source in parts, so that a large source is spread over many tasks.
     part = F.pmod("order", F.floor(F.col("rows") / NUMBERED_ROWS) + 1)
     dealt = rows.join(known, F.col("of").eqNullSafe(F.col("source"))).withColumn("part", part)
     before = Window.partitionBy("number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = dealt.groupBy("number", "part").agg(F.sum("size").alias("size")).select("number", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
+    offsets = dealt.groupBy("number", "part", "blocks").agg(F.sum("size").alias("size")).withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    block_at = lambda place: F.least(F.floor(place / block), F.col("blocks") - 1)
+    # Each part gets the positions of its own blocks, so that the rows need not be dealt out again.
+    reached = offsets.select("number", "part", "before", F.explode(F.sequence(block_at(F.col("before")), block_at(F.col("before") + F.col("size")))).alias("block"))
+    places = reached.join(slots, ["number", "block"]).groupBy("number", "part", "before").agg(F.array_sort(F.collect_list(F.struct("block", "position"))).alias("places"))
     within = Window.partitionBy("number", "part").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = dealt.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0))).join(offsets, ["number", "part"])
-
-    schedule = phases(plan)
-    taken = schedule.select("phase", "first_cycle", "offset", "length", F.posexplode(F.expr(EARLIEST_DEADLINE_FIRST)).alias("slot", "number"))
-    slots = taken.withColumn("turn", F.row_number().over(Window.partitionBy("phase", "number").orderBy("slot")) - 1)
+    numbered = dealt.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0))).join(places, ["number", "part"])
     return (
-        numbered.withColumn("block", F.least(F.floor((F.col("before") + F.col("start")) / block), F.col("blocks") - 1))
-        .withColumn("cycle", F.floor(F.col("block") / F.col("quota")))
-        .withColumn("turn", (F.col("block") - F.col("cycle") * F.col("quota")).cast("int"))
-        .withColumn("phase", F.size(F.filter("starts", lambda x: x <= F.col("cycle"))) - 1)
-        .join(F.broadcast(slots), ["phase", "number", "turn"])
-        .select("row.*", "block", (F.col("offset") + (F.col("cycle") - F.col("first_cycle")) * F.col("length") + F.col("slot")).alias("position"))
+        numbered.withColumn("block", block_at(F.col("before") + F.col("start")))
+        .select("row.*", "block", F.col("places")[(F.col("block") - F.col("places")[0]["block"]).cast("int")]["position"].alias("position"))
     )
 
 
