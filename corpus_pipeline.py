@@ -21,10 +21,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
-def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets in the texts."""
-    ledger = written(secrets.scan_unseen(docs), shared_folder(spark, "secret-ledger"))
-    return secrets.mask_secrets(docs, ledger)
+def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_folder: str | None = None) -> DataFrame:
+    """Mask secrets in the texts. Texts that the ledger in ledger_folder knows are not scanned again."""
+    return secrets.mask_secrets(docs, secrets.extended_ledger(docs, ledger_folder))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

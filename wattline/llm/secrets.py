@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm.storage import read_corpus, shared_folder, written
+from wattline.sources.storage import read_if_exists
 
 
 class Rule(NamedTuple):
@@ -84,7 +85,7 @@ def spans_of(text: Column, rule: Rule, number: int) -> Column:
 def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Ledger entries for all blobs of docs that `ledger` lacks, or has without some current rule version.
 
-    An entry has the blob, the keys of the rules that were run, and their findings: (start, kind, end).
+    An entry has the blob, the keys of the rules that were run, and their findings: (start, kind, end, rule), the last a key too.
     A null text is the empty blob.
     """
     keys = F.array(*[F.lit(rule.key) for rule in rules])
@@ -98,18 +99,33 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, rules: Sequenc
     none = F.from_json(F.lit("[]"), "array<struct<start:int,rule:int,end:int,value:int>>")
     found = F.concat(*[F.when(F.array_contains("todo", rule.key), spans_of(F.col("text"), rule, i)).otherwise(none) for i, rule in enumerate(rules)])
     kinds = F.array(*[F.lit(rule.kind) for rule in rules])
-    named = F.transform(F.array_sort(found), lambda x: F.struct(x["start"].alias("start"), F.element_at(kinds, x["rule"] + 1).alias("kind"), x["end"].alias("end")))
+    named = F.transform(F.array_sort(found), lambda x: F.struct(x["start"].alias("start"), F.element_at(kinds, x["rule"] + 1).alias("kind"), x["end"].alias("end"), F.element_at(keys, x["rule"] + 1).alias("rule")))
     return unseen.select("blob", F.col("todo").alias("rules"), named.alias("found"))
 
 
+def extended_ledger(docs: DataFrame, folder: str | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The ledger in `folder` with entries for all blobs of docs; what it lacks is scanned and added to the folder.
+
+    A folder that does not exist yet is made. Without one, a new ledger is written among the intermediates.
+    """
+    every = scan_unseen(docs, rules=rules)
+    if folder is None:
+        return written(every, shared_folder(docs.sparkSession, "secret-ledger"))
+    known = read_if_exists(docs.sparkSession, folder, every.schema)
+    scan_unseen(docs, known, rules).write.mode("append").parquet(folder)
+    return docs.sparkSession.read.schema(every.schema).parquet(folder)
+
+
 def join_findings(docs: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Each row of docs with `found`: the findings of its blob by the current rules, by start and then in the order of `rules`.
 
     A column named blob or found in docs is replaced. Every blob of docs must have entries in the ledger.
     """
     order = F.array(*[F.lit(rule.kind) for rule in rules])
-    entries = ledger.where(F.arrays_overlap("rules", F.array(*[F.lit(rule.key) for rule in rules])))
-    by_blob = entries.groupBy("blob").agg(F.flatten(F.collect_list("found")).alias("found"))
+    keys = [rule.key for rule in rules]
+    entries = ledger.where(F.arrays_overlap("rules", F.array(*map(F.lit, keys)))).withColumn("found", F.filter("found", lambda x: x["rule"].isin(keys)))
+    # Scans at the same time may have entered a text twice.
+    by_blob = entries.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
     place = lambda x: F.struct(x["start"], F.array_position(order, x["kind"]))
     by_start = F.array_sort("found", lambda a, b: F.when(place(a) < place(b), -1).when(place(a) > place(b), 1).otherwise(0))
     return docs.drop("found").withColumn("blob", blob()).join(by_blob.select("blob", by_start.alias("found")), "blob", "left").drop("blob")
@@ -128,10 +144,10 @@ def mask_secrets(docs: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RUL
     return joined.select(*docs.columns)
 
 
-def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and places of secrets in every document."""
+def secret_report(spark: SparkSession, data_dir: str, ledger_folder: str | None = None) -> DataFrame:
+    """Counts and places of secrets in every document. Texts that the ledger in ledger_folder knows are not scanned again."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
-    ledger = written(scan_unseen(docs), shared_folder(spark, "secret-ledger"))
+    ledger = extended_ledger(docs, ledger_folder)
     base = F.filter("found", lambda x: x["kind"].isin(*[rule.kind for rule in BASE_RULES]))
     count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
