@@ -90,6 +90,11 @@ def widen_channels(samples: DataFrame, channels: list[tuple[str, str]] | None =
         .groupBy("house", floor_hour("ts").alias("datetime"))
         .agg(*aggs)
     )
+    return _on_total_grid(per_hour, channels)
+
+
+def _on_total_grid(per_hour: DataFrame, channels: list[tuple[str, str]]) -> DataFrame:
+    """Put wide hours, of which ``_has_total`` marks those with a total, on each house's dense grid of total hours."""
     span = Window.partitionBy("house")
     total_hour = F.when(F.col("_has_total") == 1, F.col("datetime"))
     bounded = per_hour.select(
@@ -99,3 +104,25 @@ def widen_channels(samples: DataFrame, channels: list[tuple[str, str]] | None =
     ).where(F.col("datetime").between(F.col("_lo"), F.col("_hi")))
     value_cols = [c for _, s in channels for c in (ap(s), rp(s))]
     return densify(bounded.select("house", "datetime", *value_cols), ["house"], "datetime", value_cols)
+
+
+def hourly_sums(samples: DataFrame) -> DataFrame:
+    """Sums and counts of both powers per house, appliance and clock hour.
+
+    Unlike means, they can be added up when more samples of an hour arrive later.
+    """
+    return samples.groupBy("house", "appliance", floor_hour("ts").alias("hour_start")).agg(
+        F.sum("active_power").alias("ap_sum"), F.count("active_power").alias("ap_n"),
+        F.sum("reactive_power").alias("rp_sum"), F.count("reactive_power").alias("rp_n"))
+
+
+def widen_sums(sums: DataFrame, channels: list[tuple[str, str]] | None = None) -> DataFrame:
+    """The table that :func:`widen_channels` makes of samples, from :func:`hourly_sums` of any number of their parts."""
+    channels = CHANNELS if channels is None else channels
+    app = F.col("appliance")
+    aggs = [F.max(F.when(app == TOTAL, F.lit(1))).alias("_has_total")]
+    for label, suffix in channels:
+        part = lambda value: F.sum(F.when(app == label, F.col(value)))
+        aggs += [F.try_divide(part("ap_sum"), part("ap_n")).alias(ap(suffix)), F.try_divide(part("rp_sum"), part("rp_n")).alias(rp(suffix))]
+    known = sums.where(app.isin([label for label, _ in channels]))
+    return _on_total_grid(known.groupBy("house", F.col("hour_start").alias("datetime")).agg(*aggs), channels)

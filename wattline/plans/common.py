@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from wattline.catalogue import DEFAULT_TZ
 from wattline.operators.resample import hourly_channel_mean, widen_channels
@@ -47,17 +48,20 @@ def widened(spark: SparkSession, data_dir: str) -> DataFrame:
     return widen_channels(samples(spark, data_dir))
 
 
-def merged_raw_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_raw_weather(raw: DataFrame, pages: DataFrame) -> DataFrame:
     """Exported rows plus rows of the latest saved pages; pages win per station-day.
 
-    Each row keeps the ``row_no`` of its own source.
+    Each row keeps the ``row_no`` of its own source. Pages are read once; the window needs
+    the same partitioning by station-day as the cleaning that follows.
     """
-    raw = read_table(spark, data_dir, "weather_raw")
-    pages = read_table(spark, data_dir, "weather_pages")
-    page_rows = extract_observation_rows(latest_pages(pages)).drop("fetched_at")
-    page_days = page_rows.select("station", "date").distinct()
-    kept_raw = raw.join(page_days, ["station", "date"], "left_anti")
-    return kept_raw.unionByName(page_rows.select(*raw.columns))
+    page_rows = extract_observation_rows(latest_pages(pages)).select(*raw.columns)
+    both = raw.withColumn("_page", F.lit(False)).unionByName(page_rows.withColumn("_page", F.lit(True)))
+    has_page = F.bool_or("_page").over(Window.partitionBy("station", "date"))
+    return both.withColumn("_has_page", has_page).where(F.col("_page") == F.col("_has_page")).select(*raw.columns)
+
+
+def merged_raw_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge_raw_weather(read_table(spark, data_dir, "weather_raw"), read_table(spark, data_dir, "weather_pages"))
 
 
 def merged_clean_weather(spark: SparkSession, data_dir: str, keep_row_no: bool = False) -> DataFrame:

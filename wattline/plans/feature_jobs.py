@@ -16,10 +16,12 @@ from wattline.functions.timefn import ntz_seconds
 from wattline.operators import impute as imp
 from wattline.operators.features import add_calendar, add_on_off, on_flag
 from wattline.operators.resample import widen_channels
+from wattline.operators.weather import clean_weather
 from wattline.operators.weather import weather_join as _weather_join
 from wattline.plans.common import merged_clean_weather, widened, work_dir
 from wattline.sources import meter
 from wattline.sources.storage import read_csv, write_csv
+from wattline.sources.weather_export import read_weather_export
 from wattline.sources.tables import HOURLY_FEATURES, read_table
 
 WEATHER_NUMERIC = ["temp_int", "dew_point_int", "humidity_int", "wind_speed_int", "wind_gust_int", "pressure_float"]
@@ -50,6 +52,13 @@ def fill_features(df: DataFrame, strategy: str = "adjacent") -> DataFrame:
     return imp.impute(df, imp.numeric_columns(df), keys=["house"], strategy=strategy)
 
 
+def features_of(hours: DataFrame, households: DataFrame, weather: DataFrame) -> DataFrame:
+    """Weather join, calendar, gap filling and flags for wide house-hours; ``weather`` is clean weather with ``row_no``."""
+    table = add_calendar(joined_hours(hours, households, weather))
+    filled = fill_features(table.select(*[c for c in HOURLY_FEATURES.fieldNames() if not c.startswith("i_")]))
+    return add_on_off(filled, ON_THRESHOLD_W).select(*HOURLY_FEATURES.fieldNames())
+
+
 def build_feature_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """End to end: stage meters, clean weather, join, fill gaps, flag appliances, write CSV.
 
@@ -57,18 +66,26 @@ def build_feature_table(spark: SparkSession, data_dir: str, out: str | None = No
     CSV under ``out`` (a fresh folder of the checkpoint storage by default)
     and returns the feature table read back from the CSV.
     """
-    out = out or work_dir(spark, "features")
-    meter.ingest(read_table(spark, data_dir, "meter_readings"), f"{out}/staged", f"{out}/malformed")
-    staged = meter.read_staged(spark, f"{out}/staged")
     weather = merged_clean_weather(spark, data_dir, keep_row_no=True)
+    return _build(read_table(spark, data_dir, "meter_readings"), read_table(spark, data_dir, "households"), weather, out or work_dir(spark, "features"))
+
+
+def build_features_from_files(meter_root: str, weather_csv: str, households: DataFrame, out: str | None = None) -> DataFrame:
+    """The feature table straight from a meter file tree and a raw weather CSV export, written as in :func:`build_feature_table`."""
+    spark = households.sparkSession
+    weather = clean_weather(read_weather_export(spark, weather_csv), keep_row_no=True)
+    return _build(meter.read_meter_tree(spark, meter_root), households, weather, out or work_dir(spark, "features"))
+
+
+def _build(readings: DataFrame, households: DataFrame, weather: DataFrame, out: str) -> DataFrame:
+    spark = readings.sparkSession
+    meter.ingest(readings, f"{out}/staged", f"{out}/malformed")
+    staged = meter.read_staged(spark, f"{out}/staged")
     weather.write.mode("overwrite").parquet(f"{out}/weather")
     weather = spark.read.schema(weather.schema).parquet(f"{out}/weather")
-    hours = joined_hours(widen_channels(staged), read_table(spark, data_dir, "households"), weather)
-    table = add_calendar(hours).select(*[c for c in HOURLY_FEATURES.fieldNames() if not c.startswith("i_")])
-    filled = add_on_off(fill_features(table), ON_THRESHOLD_W)
     # rows are already partitioned by house for filling, so ordering each file by
     # (house, datetime) is a local sort, not a global one
-    ordered = filled.select(*HOURLY_FEATURES.fieldNames()).sortWithinPartitions("house", "datetime")
+    ordered = features_of(widen_channels(staged), households, weather).sortWithinPartitions("house", "datetime")
     write_csv(ordered, f"{out}/features_csv")
     return read_csv(spark, f"{out}/features_csv", HOURLY_FEATURES)
 

@@ -10,14 +10,13 @@ they write.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattline.catalogue import CHANNEL_OVERRIDES, DEFAULT_TZ
 from wattline.functions.timefn import epoch_ms_to_local
+from wattline.sources.runs import RunStore
 from wattline.sources.storage import by_partition
 from wattline.sources.tables import METER_READINGS
 
@@ -44,8 +43,8 @@ def appliance_label(channel_no: Column, name: Column, overrides: dict[str, str]
     return name if out is None else out.otherwise(name)
 
 
-# A well-formed meter path: house / 8-digit day / two-digit channel "_" name "." suffix.
-VALID_PATH = r"^[^/]+/[0-9]{8}/[0-9]{2}_[^/]*\.[^/]*$"
+# A well-formed meter path: house / 8-digit day / two-digit channel "_" name, with or without a suffix.
+VALID_PATH = r"^[^/]+/[0-9]{8}/[0-9]{2}_[^/]*$"
 
 
 def valid_path(file_path: Column | str = "file_path") -> Column:
@@ -69,7 +68,7 @@ def with_path_parts(df: DataFrame, file_path: str = "file_path",
     ``house`` is the text before the first ``/``, the date the second segment
     read as ``yyyyMMdd`` and the file name the third. ``channel_no`` is the
     file name up to its first ``_`` and ``name`` runs from there to the next
-    ``.``. Parts a path lacks are NULL. ``valid`` is true only for paths of
+    ``.`` or the end. Parts a path lacks are NULL. ``valid`` is true only for paths of
     exactly three segments with a real date and a two-digit channel number.
 
     This runs once per sample row, so it uses plain string functions (no
@@ -96,7 +95,7 @@ def with_path_parts(df: DataFrame, file_path: str = "file_path",
         "_first": F.when(digits & c("_m").between(1, 12) & (c("_y") >= 1), F.make_date("_y", "_m", F.lit(1))),
     })
     out = out.withColumns({
-        "name": F.when(F.instr("_rest", ".") > 0, F.substring_index("_rest", ".", 1)),
+        "name": F.substring_index("_rest", ".", 1),
         "date": F.when(c("_d").between(1, 31) & (c("_d") <= F.dayofmonth(F.last_day("_first"))),
                        F.date_add("_first", c("_d") - 1)),
     })
@@ -177,7 +176,10 @@ def write_staged(samples: DataFrame, store: str, max_records_per_file: int = 5_0
 
 
 def read_staged(spark: SparkSession, store: str) -> DataFrame:
-    """Read the staged store back; the schema keeps house codes as strings."""
+    """Read the staged store back, whether one full ingest or many runs filled it; house codes stay strings."""
+    runs = RunStore(spark, store)
+    if runs.finished:
+        return runs.read("samples", STAGED).select(*STAGED_COLUMNS)
     return spark.read.schema(STAGED).parquet(store).select(*STAGED_COLUMNS)
 
 
@@ -201,49 +203,27 @@ def ingest(readings: DataFrame, store: str, quarantine: str | None = None, tz: s
 
 # --- incremental ingest -------------------------------------------------------
 
-_LOG = "_ingested_files"
-
-
-def _log_path(store: str) -> str:
-    return store.rstrip("/") + "/" + _LOG
+FILES = T.StructType([T.StructField("file_path", T.StringType())])
 
 
-def ingested_files(spark: SparkSession, store: str) -> DataFrame:
-    """Files recorded as fully ingested into ``store`` (empty if none)."""
-    schema = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("run_id", T.StringType())])
-    try:
-        return spark.read.schema(schema).parquet(_log_path(store))
-    except Exception as exc:  # a store that has never been written has no log yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+def new_files(readings: DataFrame, runs: RunStore) -> DataFrame:
+    """Record the files of ``readings`` that no finished run has recorded, and return them."""
+    files = readings.select("file_path").distinct()
+    return runs.write("files", files.join(runs.read("files", FILES), "file_path", "left_anti"))
 
 
-def ingest_new_files(readings: DataFrame, store: str, tz: str = DEFAULT_TZ, run_id: str | None = None) -> int:
+def ingest_new_files(readings: DataFrame, store: str, tz: str = DEFAULT_TZ) -> int:
     """Add files not yet recorded as ingested; return how many were added.
 
-    Each house-date partition touched by a new file is rebuilt from its stored rows
-    of recorded files and the rows of the new ones, so readings may hold new files only.
-    It is overwritten as a whole, and only after that commit are the new files
-    appended to the store's ingest log. Rows of a run that stopped before are not
-    recorded and give way to those of the next run with the same files.
+    A run brings whole files; ``readings`` may hold new ones only. Their rows and names become part of the store in one
+    step at the end, so a run that stops anywhere has added nothing and can be started again.
+    :func:`read_staged` reads the store.
     """
-    spark = readings.sparkSession
-    run_id = run_id or uuid.uuid4().hex
-    done = ingested_files(spark, store).select("file_path").distinct()
-    files = readings.select("file_path").distinct()
-    new_files = files.join(done, "file_path", "left_anti")
-    new_files = new_files.checkpoint()
-    n_new = new_files.count()
-    if n_new == 0:
-        return 0
-    file_key = ["house", "date", "channel_no", "appliance"]
-    touched = with_path_parts(new_files.where(valid_path("file_path"))).select("house", "date").distinct()
-    added = label_samples(readings.join(new_files, "file_path", "left_semi"), tz).select(*STAGED_COLUMNS)
-    if not done.isEmpty():
-        recorded = with_path_parts(done.where(valid_path("file_path"))).select(*file_key).distinct()
-        stored = read_staged(spark, store).join(touched, ["house", "date"], "left_semi").join(recorded, file_key, "left_semi")
-        added = added.unionByName(stored.select(*STAGED_COLUMNS).checkpoint())
-    write_staged(added, store)
-    new_files.select("file_path", F.lit(run_id).alias("run_id")).write.mode("append").parquet(_log_path(store))
+    runs = RunStore(readings.sparkSession, store)
+    added = new_files(readings, runs)
+    n_new = added.count()
+    if n_new:
+        samples = label_samples(readings.join(added, "file_path", "left_semi"), tz).select(*STAGED_COLUMNS)
+        runs.write("samples", samples, ("house", "date"))
+        runs.finish()
     return n_new
