@@ -45,6 +45,7 @@ CASES = {
     "reading_gaps": (mj.reading_gaps, mj.READING_GAPS_SQL),
     "sampling_interval_report": (mj.sampling_interval_report, mj.SAMPLING_INTERVAL_REPORT_SQL),
     "standby_power": (mj.standby_power, mj.STANDBY_POWER_SQL),
+    "appliance_standby_energy": (mj.appliance_standby_energy, mj.APPLIANCE_STANDBY_ENERGY_SQL),
     "appliance_usage_sessions": (mj.appliance_usage_sessions, mj.APPLIANCE_USAGE_SESSIONS_SQL),
     "parse_clock": (wj.parse_clock_times, wj.PARSE_CLOCK_SQL),
     "parse_unit_integers": (wj.parse_unit_integers, wj.PARSE_UNIT_INTEGERS_SQL),

@@ -73,12 +73,7 @@ def fit_before_each_day(rows: DataFrame, features: list[str], label: str, day: s
     total[days - first + 1, np.searchsorted(names, slots)] = [r["sums"] for r in sums]
     total = total.cumsum(axis=0)
 
-    def solve(part, prior):
-        xx = np.zeros((*part.shape[:-1], p, p))
-        xx[..., upper[0], upper[1]] = xx[..., upper[1], upper[0]] = part[..., : len(upper[0])]
-        return np.linalg.solve(xx + ridge * np.eye(p), (part[..., len(upper[0]) :] + ridge * prior)[..., None])[..., 0]
-
-    coef = solve(total, solve(total.sum(axis=1, keepdims=True), 0.0))
+    coef = _ridge(total, _ridge(total.sum(axis=1, keepdims=True), 0.0, p, ridge), p, ridge)
     dates = np.datetime64(0, "D") + first + np.arange(len(total))
     table = [(d, int(s), c.tolist()) for d, of_day in zip(dates.tolist(), coef) for s, c in zip(names, of_day)]
     return rows.sparkSession.createDataFrame(table, schema)
@@ -96,3 +91,45 @@ def forecast_from_earlier_days(rows: DataFrame, features: list[str], label: str,
     for i, f in enumerate(features, start=1):
         forecast = forecast + F.col("coef")[i] * F.col(f)
     return rows.join(fits, on, "left").select(*rows.columns, F.coalesce(forecast, F.lit(0.0)).alias(out))
+
+
+def fit_without_each(rows: DataFrame, features: list[str], label: str, unit: str, slot: str, ridge: float = 1.0) -> DataFrame:
+    """``(fit_unit, fit_slot, coef)``: for each ``unit``, models of ``label ~ 1 + features`` from the rows of all others.
+
+    Features and label are whole numbers. So sums are exact, and taking a unit's own sums from those of all leaves
+    no trace of it. For ``slot`` and ``ridge`` see :func:`fit_before_each_day`. ``coef`` is NULL where no
+    other unit has a label. Each unit is solved on the executors; only the sums per slot reach the driver.
+    """
+    x = [F.lit(1), *[F.col(f) for f in features]]
+    p = len(x)
+    upper = np.triu_indices(p)
+    products = [x[i] * x[j] for i, j in zip(*upper)] + [a * F.col(label) for a in x]
+    parts = rows.groupBy(F.col(unit).alias("fit_unit"), F.col(slot).alias("fit_slot")).agg(
+        F.array(*[F.coalesce(F.sum(F.when(F.col(label).isNotNull(), c).cast("long")), F.lit(0).cast("long")) for c in products]).alias("sums"))
+    slots = sorted(r[0] for r in rows.select(slot).distinct().collect())
+    own = parts.groupBy("fit_unit").agg(F.map_from_entries(F.collect_list(F.struct("fit_slot", "sums"))).alias("sums"))
+    total = np.zeros((len(slots), len(products)), np.int64)
+    for r in parts.groupBy("fit_slot").agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(len(products))]).alias("sums")).collect():
+        total[slots.index(r["fit_slot"])] = r["sums"]
+
+    def solve(batches):
+        for batch in batches:
+            coefs = []
+            for sums in batch["sums"]:
+                rest = total.copy()
+                for s, values in sums.items():
+                    rest[slots.index(s)] -= values
+                prior = _ridge(rest.sum(axis=0, keepdims=True), 0.0, p, ridge)
+                coefs.append(list(_ridge(rest, prior, p, ridge)) if rest[:, 0].any() else [None] * len(slots))
+            yield batch[["fit_unit"]].assign(fits=[[{"fit_slot": s, "coef": c} for s, c in zip(slots, of_unit)] for of_unit in coefs])
+
+    kind = rows.schema[unit].dataType.simpleString()
+    return own.mapInPandas(solve, f"fit_unit {kind}, fits array<struct<fit_slot: int, coef: array<double>>>").select("fit_unit", F.inline("fits"))
+
+
+def _ridge(sums: np.ndarray, prior: np.ndarray | float, p: int, ridge: float) -> np.ndarray:
+    """Solve normal equations given as rows of sums (``X'X`` above its diagonal, then ``X'y``), drawn towards ``prior``."""
+    upper = np.triu_indices(p)
+    xx = np.zeros((*sums.shape[:-1], p, p))
+    xx[..., upper[0], upper[1]] = xx[..., upper[1], upper[0]] = sums[..., : len(upper[0])]
+    return np.linalg.solve(xx + ridge * np.eye(p), (sums[..., len(upper[0]) :] + ridge * prior)[..., None])[..., 0]

@@ -21,14 +21,16 @@ def values_at_ranks(
     fractions: dict[str, Fraction | float | str],
     count_col: str = "n",
     max_col: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, the value at 1-based rank ``ceil(p * n)`` for each named ``p``.
 
     ``n`` counts the group's non-null values (repeats included) and is
     returned as ``count_col``; ``max_col`` also returns the largest value.
-    Groups without values give no row.
+    Groups without values give no row. With ``weight``, a row stands for that many equal ones.
     """
-    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("_c"))
     grp = Window.partitionBy(*keys)
     run = grp.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.select(

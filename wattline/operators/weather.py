@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.catalogue import CSV_MISSING_MARKERS, WEATHER_RAW_COLUMNS
-from wattline.functions.timefn import floor_hour, parse_clock
+from wattline.functions.timefn import floor_hour, ntz_seconds, parse_clock
 from wattline.functions.units import digits_to_int, first_unsigned_decimal, is_missing_text
 
 def one_hour() -> Column:
@@ -237,3 +237,48 @@ def weather_join(hours: DataFrame, households: DataFrame, weather: DataFrame) ->
     with_station = hours.join(stations, "house", "left")
     out = with_station.join(wx, ["station", "datetime"], "left")
     return out.select(*hours.columns, *JOINED_COLUMNS)
+
+
+# --- complete hourly weather -------------------------------------------------------
+
+def fill_hours(observed: DataFrame, spans: DataFrame) -> DataFrame:
+    """One row per station and clock hour, each column filled from the observation nearest in time that has it.
+
+    ``observed`` is clean weather with ``row_no``; ``spans`` holds ``station``, ``first`` and ``last`` hours to cover besides those of the
+    observations. At equal distance the earlier observation counts; at one time the smallest ``row_no``, then the smallest
+    value. ``N/A`` texts are missing. Stations without any observation give no row. Each station's hours and
+    observations are scanned once in each direction; their number grows with its time span only.
+    """
+    columns = [c for c in JOINED_COLUMNS if c != "hour"]
+    known = {c: F.when(F.col(c) != "N/A", F.col(c)) if c.endswith("_cat") else F.col(c) for c in columns}
+    values = observed.select("station", "Datetime", *[F.when(v.isNotNull(), F.struct("row_no", v.alias("value"))).alias(c) for c, v in known.items()])
+    own = observed.select("station", floor_hour("Datetime").alias("first"), F.lit(True).alias("seen")).withColumn("last", F.col("first"))
+    covered = own.unionByName(spans.select("station", "first", "last", F.lit(False).alias("seen"))).groupBy("station").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.bool_or("seen").alias("seen"))
+    slots = covered.where("seen").select("station", F.explode(F.sequence("first", "last", one_hour())).alias("Datetime"))
+    times = values.withColumn("_slot", F.lit(False)).unionByName(slots.withColumn("_slot", F.lit(True)), allowMissingColumns=True)
+    times = times.groupBy("station", "Datetime").agg(F.bool_or("_slot").alias("_slot"), *[F.min(c).alias(c) for c in columns])
+    times = times.withColumn("_t", ntz_seconds("Datetime")).select(
+        "station", "Datetime", "_slot", "_t", *[F.when(F.col(c).isNotNull(), F.struct("_t", f"{c}.value")).alias(c) for c in columns])
+    up_to_now = lambda order: Window.partitionBy("station").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    near = times.select("station", "Datetime", "_slot", "_t",
+                        *[F.last(c, ignorenulls=True).over(up_to_now(F.col("_t"))).alias(f"_before_{c}") for c in columns],
+                        *[F.last(c, ignorenulls=True).over(up_to_now(F.col("_t").desc())).alias(f"_after_{c}") for c in columns])
+
+    def nearest(c: str) -> Column:
+        before, after = F.col(f"_before_{c}"), F.col(f"_after_{c}")
+        later = before.isNull() | (after["_t"] - F.col("_t") < F.col("_t") - before["_t"])
+        return F.when(later, after["value"]).otherwise(before["value"]).alias(c)
+
+    return near.where("_slot").select("station", "Datetime", F.hour("Datetime").alias("hour"), *[nearest(c) for c in columns])
+
+
+def missing_hours(days: DataFrame, observed: DataFrame) -> DataFrame:
+    """``days`` (with ``station`` and ``date`` as ``yyyyMMdd``) that lack weather in some clock hours, with their number as ``missing_hours``.
+
+    The hours of a day are the bits of one number, so that days are never expanded into hours.
+    """
+    hours = observed.groupBy("station", F.date_format("Datetime", "yyyyMMdd").alias("date")).agg(
+        F.bit_or(F.expr("shiftleft(1, hour(Datetime))")).alias("_hours"))
+    found = days.join(hours, ["station", "date"], "left").withColumn("missing_hours", F.lit(24) - F.bit_count(F.coalesce("_hours", F.lit(0))))
+    return found.where("missing_hours > 0").drop("_hours")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from wattline.functions.timefn import epoch_ntz, ntz_seconds
 from wattline.operators import forecast as fc
-from wattline.plans.common import work_dir
+from wattline.plans.common import widened, work_dir
 from wattline.plans.feature_jobs import weather_join
+from wattline.sources.tables import read_table
 
 WEEK_HOURS = 168
 HOUR_FEATURES = ["weekend", "warmth", "usual"]
@@ -110,3 +111,50 @@ def forecast_next_day_energy(spark: SparkSession, data_dir: str, test_days: int
     """Next-day energy of each home's last ``test_days`` full days."""
     found = daily_forecasts(home_hours(spark, data_dir)).where(F.col("days_left") <= test_days)
     return found.select("house", "date", F.col("energy_kwh").alias("actual_kwh"), "predicted_kwh")
+
+
+def week_after(hours: DataFrame, recent_days: int = 28) -> DataFrame:
+    """Forecast the 168 hours after each home's last one from ``house``, ``datetime`` and ``ap_total``.
+
+    Each hour takes the median of the same clock hour over the home's ``recent_days``; clock hours without power there take the median of the
+    home's recent hours, and homes without any power the median of all homes (0 if no home has any).
+    """
+    house = Window.partitionBy("house")
+    recent = hours.withColumn("last", F.max("datetime").over(house)).where(
+        F.col("datetime") > F.timestamp_add("DAY", F.lit(-recent_days), F.col("last")))
+    clock = recent.groupBy("house", "last", F.hour("datetime").alias("hour")).agg(F.median("ap_total").alias("usual"))
+    homes = recent.groupBy("house", "last").agg(F.median("ap_total").alias("level"))
+    common = homes.agg(F.coalesce(F.percentile_approx("level", 0.5), F.lit(0.0)).alias("common")).first()["common"]
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(WEEK_HOURS)))
+    coming = homes.select("house", "last", "level", ahead.alias("ahead")).withColumn("datetime", F.timestamp_add("HOUR", F.col("ahead"), F.col("last")))
+    found = coming.withColumn("hour", F.hour("datetime")).join(clock.select("house", "hour", "usual"), ["house", "hour"], "left")
+    return found.select("house", "datetime", F.greatest(F.coalesce("usual", "level", F.lit(common)), F.lit(0.0)).alias("predicted_w"))
+
+
+def forecast_coming_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly total power of the week after each home's last hour."""
+    folder = work_dir(spark, "home-hours")
+    hours = widened(spark, data_dir).select("house", "datetime", "ap_total")
+    hours.write.parquet(folder)
+    return week_after(spark.read.schema(hours.schema).parquet(folder))
+
+
+#: Household facts of homes that do not say, and how finely power is rounded for exact sums.
+RESIDENTS, STEPS = 2, 1000
+
+
+def forecast_new_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly total power of each home as if it had no meter: from other homes, household facts, calendar and weather."""
+    facts = read_table(spark, data_dir, "households").dropDuplicates(["house"]).select("house", "residents", (F.lower(F.trim("building_type")) == "apartment").cast("int").alias("flat"))
+    rows = home_hours(spark, data_dir).where("ap_total is not null").join(facts, "house", "left").select(
+        "house", "datetime", "ap_total", F.hour("datetime").alias("hour"), F.round(fc.damped("ap_total", WATTS) * STEPS).cast("long").alias("label"),
+        _weekend("datetime").cast("int").alias("weekend"), F.coalesce(F.col("temp_int") - int(MILD), F.lit(0)).alias("warmth"),
+        F.coalesce("residents", F.lit(RESIDENTS)).alias("residents"), F.coalesce("flat", F.lit(0)).alias("flat"))
+    features = ["weekend", "warmth", "residents", "flat"]
+    fits = fc.fit_without_each(rows, features, "label", "house", "hour")
+    forecast = F.col("coef")[0]
+    for i, f in enumerate(features, start=1):
+        forecast = forecast + F.col("coef")[i] * F.col(f)
+    found = rows.join(fits, (F.col("house") == F.col("fit_unit")) & (F.col("hour") == F.col("fit_slot")), "left")
+    watts = F.when(F.col("coef").isNotNull(), fc.undamped(forecast / STEPS, WATTS))
+    return found.select("house", "datetime", F.col("ap_total").alias("actual_w"), watts.alias("predicted_w"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.catalogue import CHANNELS, DEFAULT_TZ
-from wattline.functions.timefn import epoch_ms_to_local, ntz_micros, seconds_between
+from wattline.functions.timefn import epoch_ms_to_local, floor_hour, ntz_micros, seconds_between
 from wattline.operators.features import add_calendar, add_on_off
 from wattline.operators.ranks import values_at_ranks
 from wattline.operators.resample import dense_hourly_grid as _dense
@@ -237,6 +237,24 @@ def standby_power(spark: SparkSession, data_dir: str) -> DataFrame:
         "house", "appliance", "p05_w", "median_w", "n")
 
 
+def appliance_standby_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily energy that each appliance uses while at or below its standby power, and the part of all its energy below that level.
+
+    Standby power is the 5th percentile of :func:`standby_power`. It and both energies come from one count of equal
+    readings per hour, so samples are scanned once.
+    """
+    key = ["house", "appliance"]
+    valid = samples(spark, data_dir).where(F.col("active_power") >= 0)
+    counts = valid.groupBy(*key, floor_hour("ts").alias("hour"), "active_power").agg(F.count(F.lit(1)).alias("readings"))
+    standby = values_at_ranks(counts, key, "active_power", {"standby_w": "0.05"}, weight="readings").select(*key, "standby_w")
+    power, level = F.col("active_power"), F.col("standby_w")
+    mean = lambda watts: F.sum(watts * F.col("readings")) / F.sum("readings")
+    hours = counts.join(standby, key).groupBy(*key, "standby_w", "hour").agg(
+        mean(F.when(power <= level, power).otherwise(0.0)).alias("at_standby"), mean(F.least(power, level)).alias("base"))
+    return hours.groupBy(*key, F.to_date("hour").alias("date"), "standby_w").agg(
+        (F.sum("at_standby") / 1000).alias("at_standby_kwh"), (F.sum("base") / 1000).alias("base_kwh"))
+
+
 def approx_power_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartile and tail percentiles of valid active power per appliance.
 
@@ -360,6 +378,13 @@ SELECT house, appliance, max(CASE WHEN rk = greatest(1, ceil(n * 5 / 100.0)) THE
        max(CASE WHEN rk = (n + 1) // 2 THEN active_power END) AS median_w, max(n) AS n
 FROM r GROUP BY ALL"""
 
+APPLIANCE_STANDBY_ENERGY_SQL = STANDBY_POWER_SQL.replace("SELECT house, appliance, max(CASE", ", standby AS (SELECT house, appliance, max(CASE", 1) + """),
+hours AS (SELECT house, appliance, date_trunc('hour', ts) AS hour, p05_w AS standby_w,
+                 avg(CASE WHEN active_power <= p05_w THEN active_power ELSE 0 END) AS at_standby, avg(least(active_power, p05_w)) AS base
+          FROM samples JOIN standby USING (house, appliance) WHERE active_power >= 0 GROUP BY ALL)
+SELECT house, appliance, hour::DATE AS date, standby_w, sum(at_standby) / 1000 AS at_standby_kwh, sum(base) / 1000 AS base_kwh
+FROM hours GROUP BY ALL"""
+
 APPLIANCE_USAGE_SESSIONS_SQL = "WITH " + SAMPLES_CTE + """,
 d AS (SELECT DISTINCT file_path, timestamp, active_power, reactive_power FROM meter_readings),
 s AS (SELECT split_part(file_path, '/', 1) AS house,

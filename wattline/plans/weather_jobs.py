@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.timefn import parse_clock
+from wattline.catalogue import TOTAL
+from wattline.functions.timefn import floor_hour, parse_clock
 from wattline.functions.units import digits_to_int, first_unsigned_decimal, signed_decimal
 from wattline.operators import weather as wx
 from wattline.operators.features import one_hot
-from wattline.plans.common import WEATHER_PARSED_CTE, merged_clean_weather, work_dir
+from wattline.plans.common import WEATHER_PARSED_CTE, merged_clean_weather, samples, work_dir
 from wattline.sources import pages as pg
 from wattline.sources.meter import valid_path, with_path_parts
 from wattline.sources.tables import read_table
@@ -160,6 +161,19 @@ def page_manifest(spark: SparkSession, data_dir: str, base: str = pg.DEFAULT_BAS
     return pg.page_manifest(days, read_table(spark, data_dir, "households"), base)
 
 
+def weather_refetch_list(spark: SparkSession, data_dir: str, base: str = pg.DEFAULT_BASE_URL) -> DataFrame:
+    """Pages to fetch or fetch again: station-days of metered homes whose weather still lacks hours."""
+    return wx.missing_hours(page_manifest(spark, data_dir, base), merged_clean_weather(spark, data_dir))
+
+
+def weather_hour_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete hourly weather per station, over its own hours and those of its homes' total power."""
+    total = samples(spark, data_dir).where(F.col("appliance") == TOTAL).groupBy("house").agg(
+        floor_hour(F.min("ts")).alias("first"), floor_hour(F.max("ts")).alias("last"))
+    spans = total.join(read_table(spark, data_dir, "households").where("station is not null"), "house").select("station", "first", "last")
+    return wx.fill_hours(merged_clean_weather(spark, data_dir, keep_row_no=True), spans)
+
+
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: export days, page days, error pages among latest fetches, refetched days."""
     raw = _raw(spark, data_dir)
