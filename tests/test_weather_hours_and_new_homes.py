@@ -79,7 +79,7 @@ def test_the_coming_week_beats_last_weeks_values(spark):
     hours = meter_jobs.widen_channels(spark, data).select("house", "datetime", "ap_total").toPandas()
     last = hours.groupby("house")["datetime"].transform("max")
     cut = hours[hours.datetime <= last - 168 * HOUR]
-    cut = spark.createDataFrame(cut[["house", "datetime", "ap_total"]]).withColumns({"datetime": F.col("datetime").cast("timestamp_ntz"), "ap_total": F.nanvl("ap_total", F.lit(None).cast("double"))})
+    cut = spark.createDataFrame(cut[["house", "datetime", "ap_total"]].astype({"datetime": str})).withColumns({"datetime": F.col("datetime").cast("timestamp_ntz"), "ap_total": F.nanvl("ap_total", F.lit(None).cast("double"))})
     trial = forecast_jobs.week_after(cut).toPandas()
     assert (trial.groupby("house").size() == 168).all() and (trial.predicted_w >= 0).all()
     earlier = hours.assign(datetime=hours.datetime + 168 * HOUR).rename(columns={"ap_total": "before"})
