@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 
+from tokenizers import Tokenizer
 from tokenizers.decoders import ByteLevel
 
 from wattline.llm import alignment
@@ -15,7 +16,9 @@ TEXTS = [None, "", " ", "a", "Hello <|endoftext|> </s> world", "tokenization of
 
 def expected(folder):
     with open(os.path.join(folder, alignment.BYTE_LEVEL), "rb") as first, open(os.path.join(folder, alignment.PIECES), "rb") as second:
-        (tokenizer, a_bytes), (model, b_bytes) = alignment.byte_level(first.read()), alignment.piecewise(second.read())
+        (_, a_bytes), (model, b_bytes) = alignment.byte_level(first.read()), alignment.piecewise(second.read())
+    tokenizer = Tokenizer.from_file(os.path.join(folder, alignment.BYTE_LEVEL))
+    tokenizer.encode_special_tokens = True
     string = lambda strings, i: bytes(strings.data[strings.starts[i] : strings.starts[i] + strings.sizes[i]])
     assert ByteLevel().decode([tokenizer.id_to_token(i) for i in (1000, 2000)]) == (string(a_bytes, 1000) + string(a_bytes, 2000)).decode()
     found, held = [], collections.Counter()

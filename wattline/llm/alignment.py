@@ -9,10 +9,12 @@ first, so that Spark shuffles each pair once for each block and not for each doc
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from wattline.llm.byte_pairs import ranges
+from wattline.llm.byte_pairs import Merges, encode_block, ranges
 from wattline.llm.storage import read_corpus, shared_folder, written
 from wattline.llm.text import Piece, pieces
 
@@ -56,7 +57,7 @@ class Tokens:
 
     @classmethod
     def of(cls, lists: list[list[int]], strings: Strings) -> Tokens:
-        ids = np.array([i for ids in lists for i in ids], np.int64)
+        ids = np.fromiter(chain.from_iterable(lists), np.int64)
         return cls(ids, np.repeat(np.arange(len(lists)), [len(ids) for ids in lists]), strings.sizes[ids])
 
     def only(self, good: np.ndarray) -> Tokens:
@@ -65,21 +66,22 @@ class Tokens:
 
 
 @cache
-def byte_level(content: bytes) -> tuple[Tokenizer, Strings]:
-    """The tokenizer and the bytes of its ids.
+def byte_level(content: bytes) -> tuple[Merges, Strings]:
+    """The merges and the bytes of the ids of a byte-level BPE, without its special tokens.
 
-    Its entries write printable bytes of Latin-1 as themselves and the others as the characters from U+0100 on.
+    Its entries write printable bytes of Latin-1 as themselves and the others as the characters from U+0100 on. Ids must follow the order of the merges.
     """
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.encode_special_tokens = True
+    model = json.loads(content)["model"]
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-    vocabulary = tokenizer.get_vocab()
-    strings = [b""] * (max(vocabulary.values()) + 1)
-    for token, i in vocabulary.items():
-        strings[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
-    return tokenizer, Strings.of(strings)
+    made = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if made != sorted(made):
+        raise ValueError("the ids do not follow the order of the merges")
+    known = set(made)
+    tokens = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if i in known or len(token) == 1}
+    merges = Merges.of(tokens)
+    return merges, Strings(merges.data, merges.starts, merges.sizes)
 
 
 @cache
@@ -128,14 +130,15 @@ def written_groups(a: Tokens, b: Tokens, group_a: np.ndarray, group_b: np.ndarra
 
 def align(piece: Piece, texts: list[str], first: bytes, second: bytes) -> dict:
     """One row about a block of texts: `docs` with counts and links of each, and the distinct `pairs` of linked ids."""
-    (tokenizer, strings_a), (model, strings_b) = byte_level(first), piecewise(second)
-    a = Tokens.of([e.ids for e in tokenizer.encode_batch([" " + t for t in texts], add_special_tokens=False)], strings_a)
-    b = Tokens.of(model.encode(texts, num_threads=1), strings_b)
+    (merges, strings_a), (model, strings_b) = byte_level(first), piecewise(second)
+    spaced = np.insert(piece.data, piece.bounds[:-1], ord(" "))
     sizes = np.diff(piece.bounds) + 1
+    ids, bounds = next(encode_block(merges, [Piece(0, spaced, piece.bounds + np.arange(len(piece.bounds)))]))
+    a = Tokens(ids, np.repeat(np.arange(len(texts)), np.diff(bounds)), strings_a.sizes[ids])
+    b = Tokens.of(model.encode(texts, num_threads=1), strings_b)
     good = sizes > 1
     for tokens in (a, b):
         good &= np.bincount(tokens.text, tokens.sizes, len(texts)).astype(np.int64) == sizes
-    spaced = np.insert(piece.data, piece.bounds[:-1], ord(" "))
     for tokens, strings in ((a, strings_a), (b, strings_b)):
         wrong = np.repeat(np.arange(len(texts)), sizes * good)[strings.joined(tokens.only(good).ids) != spaced[np.repeat(good, sizes)]]
         good &= np.bincount(wrong, minlength=len(texts)) == 0
@@ -171,7 +174,6 @@ def align_texts(spark: SparkSession, docs: DataFrame, byte_level_file: str, piec
     kind = source.schema["doc_id"].dataType.simpleString()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             texts = batch["text"].fill_null("")
