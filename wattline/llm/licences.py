@@ -4,7 +4,7 @@ Every window of words of every document is joined to the windows of the known
 templates. Windows of one copy lie on one diagonal (position in the document less
 position in the template), so votes are counted by diagonal; diagonals next to each other, as
 an inserted or missing word leaves them, are merged; and a span stands when it holds
-enough of its template.
+enough of its template's windows in their order, each counted once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.storage import read_corpus
@@ -96,6 +96,13 @@ def template_index(spark: SparkSession, templates: Sequence[Template]) -> DataFr
     return spark.createDataFrame([*rows, (DOCUMENT, DOCUMENT, 0, 0, 1, 0.0)], "window long, template int, place int, drift int, windows int, least double")
 
 
+def places_in_order(hits: str, windows: str) -> Column:
+    """The most hits (word, back: the place in the template, negated) that follow each other in the document and in the template."""
+    best = lambda state, x: F.array_max(F.slice(state, F.lit(1), 1 - x["back"])) + 1  # over the places before this one
+    step = lambda state, x: F.transform(state, lambda n, i: F.when(i == 1 - x["back"], F.greatest(n, best(state, x))).otherwise(n))
+    return F.aggregate(F.array_sort(hits), F.array_repeat(F.lit(0), F.col(windows) + 1), step, F.array_max)
+
+
 def find_licences(docs: DataFrame, templates: Sequence[Template] = NAMES + NOTICES) -> DataFrame:
     """For each row of docs: doc_id, n_words, and `found`, an array of (template, first_word, coverage).
 
@@ -111,25 +118,27 @@ def find_licences(docs: DataFrame, templates: Sequence[Template] = NAMES + NOTIC
     hits = windows.join(F.broadcast(template_index(docs.sparkSession, templates)), "window")
 
     document, kind = ["doc_id", "n_words", "text_hash"], ["template", "drift", "windows", "least"]
-    votes = hits.groupBy(*document, *kind, diagonal.alias("diagonal")).agg(F.count("*").alias("votes"))
+    # A window that repeats in the document votes on several diagonals, but for one place of the template.
+    votes = hits.groupBy(*document, *kind, diagonal.alias("diagonal")).agg(F.count("*").alias("votes"), F.collect_set("place").alias("places"))
     along = Window.partitionBy(*document, "template").orderBy("diagonal")
     apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > F.col("drift")).cast("int"), F.lit(0))
+    hit = F.transform("places", lambda place: F.struct((F.col("diagonal") + place).alias("word"), (-place).alias("back")))
     spans = (
         votes.withColumn("apart", apart)
         .withColumn("span", F.sum("apart").over(along))
         .groupBy(*document, *kind, "span")
-        .agg(F.sum("votes").alias("votes"), F.greatest(F.min("diagonal"), F.lit(0)).cast("long").alias("first_word"))
-        .withColumn("coverage", F.col("votes") / F.col("windows"))
+        .agg(F.sum("votes").alias("votes"), F.greatest(F.min("diagonal"), F.lit(0)).cast("long").alias("first_word"), F.flatten(F.collect_list(hit)).alias("hits"))
+        .withColumn("coverage", F.size(F.array_distinct("hits.back")) / F.col("windows"))
+        .withColumn("coverage", F.when((F.col("drift") > 0) & (F.col("coverage") >= F.col("least")), places_in_order("hits", "windows") / F.col("windows")).otherwise(F.col("coverage")))
     )
-    # Repeated rows vote together, so votes are taken per row.
+    # Repeated rows are found together and told apart again at the end.
     rows = F.max(F.when(F.col("template") == DOCUMENT, F.col("votes")))
-    span = F.struct("template", "first_word", "coverage", "least")
-    found = F.array_sort(F.collect_list(F.when(F.col("template") != DOCUMENT, span)))
-    by_row = F.transform("found", lambda x: x.withField("coverage", F.least(x["coverage"] / F.col("rows"), F.lit(1.0))))
+    good = (F.col("template") != DOCUMENT) & (F.col("coverage") >= F.col("least"))
+    found = F.array_sort(F.collect_list(F.when(good, F.struct("template", "first_word", "coverage"))))
     return (
         spans.groupBy(*document)
         .agg(rows.alias("rows"), found.alias("found"))
-        .select("doc_id", "n_words", F.filter(by_row, lambda x: x["coverage"] >= x["least"]).alias("found"), F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("row"))
+        .select("doc_id", "n_words", "found", F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("row"))
         .drop("row")
     )
 

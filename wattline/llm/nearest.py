@@ -48,11 +48,13 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, pivots: int = PIV
     """query_id, rank, vec_id and score of the k best of all rows for each query row.
 
     vectors has vec_id and `vector`, an array of doubles that are whole numbers, so that inner products are
-    exact. Ties go to the smaller vec_id. Rows without vec_id or vector take no part; rows that
-    share a query's vec_id aren't its candidates; a shorter vector counts as filled up with zeros.
+    exact. Ties go to the smaller vec_id. Rows without vec_id or vector take no part. Of rows that share
+    a vec_id, the one with the smallest vector counts; a shorter vector counts as filled up with zeros.
     """
     spark = vectors.sparkSession
-    known = vectors.where("vec_id is not null and vector is not null")
+    query = F.max(F.coalesce(is_query, F.lit(False))).alias("is_query")
+    known = vectors.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"), query)
+    known = written(known, shared_folder(spark, "vectors"))
     chosen = known.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(pivots).collect()
     width = known.agg(F.max(F.size("vector"))).first()[0] or 0
     centers = np.zeros((max(len(chosen), 1), width))
@@ -67,8 +69,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, pivots: int = PIV
             far = np.sqrt(((rows - centers[cell]) ** 2).sum(axis=1))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell, pa.int32()), pa.array(far)], names=[*batch.schema.names, "cell", "far"])
 
-    source = known.select("vec_id", "vector", F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    placed = written(source.mapInArrow(assign, f"vec_id {source.schema['vec_id'].dataType.simpleString()}, vector array<double>, is_query boolean, cell int, far double"), shared_folder(spark, "cells"))
+    placed = written(known.mapInArrow(assign, f"vec_id {known.schema['vec_id'].dataType.simpleString()}, vector array<double>, is_query boolean, cell int, far double"), shared_folder(spark, "cells"))
     cells = {r["cell"]: r for r in placed.groupBy("cell").agg(F.count("*").alias("rows"), F.max("far").alias("far")).collect()}
     count = np.array([cells[i]["rows"] if i in cells else 0 for i in range(len(centers))])
     radius = np.array([cells[i]["far"] if i in cells else 0.0 for i in range(len(centers))])
@@ -100,7 +101,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, pivots: int = PIV
                 other = ids[best.ravel()] != own[rows]
                 yield pa.RecordBatch.from_pydict({"query_id": own[rows][other], "vec_id": ids[best.ravel()][other], "score": scores[rows, best.ravel()][other].astype(np.int64)})
 
-    kind = source.schema["vec_id"].dataType.simpleString()
+    kind = known.schema["vec_id"].dataType.simpleString()
     queries = in_blocks(placed.where("is_query")).mapInArrow(needed, f"query_ids array<{kind}>, query_vectors array<array<double>>, reach array<int>")
     pairs = queries.withColumn("cell", F.explode("reach")).drop("reach").join(in_blocks(placed), "cell")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -116,11 +116,8 @@ def extended_ledger(docs: DataFrame, folder: str | None = None, rules: Sequence[
     return docs.sparkSession.read.schema(every.schema).parquet(folder)
 
 
-def join_findings(docs: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Each row of docs with `found`: the findings of its blob by the current rules, by start and then in the order of `rules`.
-
-    A column named blob or found in docs is replaced. Every blob of docs must have entries in the ledger.
-    """
+def rows_with_findings(docs: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each row of docs as the struct `row`, so that no column can clash, and `found` as in join_findings."""
     order = F.array(*[F.lit(rule.kind) for rule in rules])
     keys = [rule.key for rule in rules]
     entries = ledger.where(F.arrays_overlap("rules", F.array(*map(F.lit, keys)))).withColumn("found", F.filter("found", lambda x: x["rule"].isin(keys)))
@@ -128,20 +125,35 @@ def join_findings(docs: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RU
     by_blob = entries.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
     place = lambda x: F.struct(x["start"], F.array_position(order, x["kind"]))
     by_start = F.array_sort("found", lambda a, b: F.when(place(a) < place(b), -1).when(place(a) > place(b), 1).otherwise(0))
-    return docs.drop("found").withColumn("blob", blob()).join(by_blob.select("blob", by_start.alias("found")), "blob", "left").drop("blob")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), blob().alias("blob"))
+    return rows.join(by_blob.select("blob", by_start.alias("found")), "blob", "left").select("row", "found")
+
+
+def join_findings(docs: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Each row of docs with `found`: the findings of its blob by the current rules, by start and then in the order of `rules`.
+
+    A column named found in docs is replaced. Every blob of docs must have entries in the ledger.
+    """
+    return rows_with_findings(docs, ledger, rules).select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "found"], "found")
 
 
 def mask_secrets(docs: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """docs with MASK in place of every secret in `text`; secrets that overlap get one mask. n_chars, if there, follows."""
+    """docs with MASK in place of every secret in `text`; secrets that overlap get one mask. n_chars, if there, follows.
+
+    All other columns stay as they are, whatever their names.
+    """
+    text = F.col("row")["text"]
     step = lambda state, x: F.when(
         x["start"] >= state["at"],
-        F.struct(F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, x["start"] - state["at"]), F.lit(MASK)).alias("out"), x["end"].alias("at")),
+        F.struct(F.concat(state["out"], F.substring(text, state["at"] + 1, x["start"] - state["at"]), F.lit(MASK)).alias("out"), x["end"].alias("at")),
     ).otherwise(F.struct(state["out"].alias("out"), F.greatest(state["at"], x["end"]).alias("at")))
-    masked = F.aggregate("found", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
-    joined = join_findings(docs, ledger, rules).withColumn("text", F.when(F.size("found") > 0, masked).otherwise(F.col("text")))
+    masked = F.aggregate("found", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    changed = F.size("found") > 0
+    rows = rows_with_findings(docs, ledger, rules).select("row", changed.alias("changed"), F.when(changed, masked).otherwise(text).alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.size("found") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return joined.select(*docs.columns)
+        new["n_chars"] = F.when(F.col("changed"), F.length("text")).otherwise(F.col("row")["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return rows.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def secret_report(spark: SparkSession, data_dir: str, ledger_folder: str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ A hidden Markov model has two states for each role, for the first and the later
 line's speaker marker, length and closing question mark. The best path (Viterbi) gives
 every line its role, also where a marker is missing or unknown. Long
 transcripts are cut into chunks: the best scores between all states at a chunk's
-ends are computed first, the path through these decides the ends, and each chunk is then solved on its own.
+ends are computed first, the path through these decides the ends, each chunk is then solved on its own, and turns
+that cross chunks are put together again.
 """
 
 from __future__ import annotations
@@ -58,14 +59,17 @@ def learn(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     for row in seen.groupBy("state", "symbol").count().collect():
         emitted[row["state"], row["symbol"]] += row["count"]
     moved = np.full((STATES + 1, STATES), 0.01)
-    moved[:STATES, 1::2] = 1e-9  # a later line follows a line of the same role only
+    moved[:, 1::2] = 0  # a later line follows a line of the same role only
+    for first in range(0, STATES, 2):
+        moved[[first, first + 1], first + 1] = 0.01
     before = F.lag("number").over(Window.partitionBy("conv_id").orderBy("turn"))
     turns = known.select("number", before.alias("before"), F.size(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("lines"))
     for row in turns.groupBy("before", "number").agg(F.count("*").alias("turns"), F.sum("lines").alias("lines")).collect():
         first, later = 2 * int(row["number"]), row["lines"] - row["turns"]
         moved[[STATES] if row["before"] is None else [2 * int(row["before"]), 2 * int(row["before"]) + 1], first] += row["turns"]
-        moved[[first, first + 1], first + 1] += later + 0.01
-    return np.log(moved / moved.sum(axis=1, keepdims=True)), np.log(emitted / emitted.sum(axis=1, keepdims=True))
+        moved[[first, first + 1], first + 1] += later
+    with np.errstate(divide="ignore"):
+        return np.log(moved / moved.sum(axis=1, keepdims=True)), np.log(emitted / emitted.sum(axis=1, keepdims=True))
 
 
 def between_ends(seen: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> np.ndarray:
@@ -89,18 +93,55 @@ def best_path(seen: np.ndarray, moves: np.ndarray, emits: np.ndarray, start: int
     return path[::-1]
 
 
+def in_chunks(parts: DataFrame) -> DataFrame:
+    """key, conv_id, chunk and lines: the lines of about CHUNK_PARTS parts of a transcript, in order.
+
+    A part's place follows from the number of parts at earlier turns and, among those of its own turn, from its
+    text's hash, so that chunks stay small where many parts share a turn or have none.
+    """
+    key = F.coalesce(F.concat(F.lit("="), F.col("conv_id").cast("string")), F.lit(""))
+    keyed = parts.select(key.alias("key"), "conv_id", "turn", F.xxhash64("text").alias("hash"), F.coalesce("text", F.lit("")).alias("text"))
+    earlier = Window.partitionBy("of").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    turns = keyed.groupBy(F.col("key").alias("of"), F.col("turn").alias("at")).agg(F.count("*").alias("parts"))
+    turns = turns.withColumn("before", F.coalesce(F.sum("parts").over(earlier), F.lit(0)))
+    place = F.col("before") + (F.col("hash") / F.lit(2.0**64) + 0.5) * F.col("parts")
+    said = lambda line, i: F.struct(line.alias("line"), symbol(line).alias("symbol"), (F.length(line) - F.length(F.regexp_replace(line, marker(), ""))).alias("marker"), (i == 0).alias("opens"))
+    return (
+        keyed.join(turns, (F.col("key") == F.col("of")) & F.col("turn").eqNullSafe(F.col("at")))
+        .select("key", "conv_id", F.floor(place / CHUNK_PARTS).cast("long").alias("chunk"), F.struct("turn", "hash", F.transform(F.split("text", "\n", -1), said).alias("lines")).alias("part"))
+        .groupBy("key", "conv_id", "chunk")
+        .agg(F.array_sort(F.collect_list("part")).alias("parts"))
+        .select("key", "conv_id", "chunk", F.flatten("parts.lines").alias("lines"))
+    )
+
+
+def turns_of(lines: list[dict], states: list[int]) -> list[dict]:
+    """The turns of a chunk, numbered from 0; lines before the first new turn get -1.
+
+    The first line of a turn or part loses its speaker marker, and is left out where it held nothing else.
+    """
+    turns, number = [], -1
+    for line, state in zip(lines, states, strict=True):
+        number += state % 2 == 0
+        if not turns or turns[-1]["number"] != number:
+            turns.append({"number": number, "role": state // 2, "said": []})
+        cut = line["marker"] if state % 2 == 0 or line["opens"] else 0
+        if not cut or line["line"][cut:]:
+            turns[-1]["said"].append(line["line"][cut:])
+    return turns
+
+
 def parse_transcripts(parts: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """The turns of each transcript: conv_id, chunk, turn_no, role, text, continued, rendered.
+    """The turns of each transcript: conv_id, turn_no (from 0), role, text, rendered.
 
-    parts holds the text of transcripts in pieces, ordered by `turn` (ties by text). turn_no counts the turns of a
-    chunk of CHUNK_PARTS parts from 0; a turn that began in the chunk before is marked continued. Markers are
-    taken out of the text. Parts without conv_id belong to one transcript; a null turn comes first.
+    parts holds the text of transcripts in pieces, ordered by `turn` (ties by a hash of the text). Speaker markers are
+    taken out of the text. Parts without conv_id belong to one transcript; a null turn comes first; a null text is one
+    empty line; repeated rows are said repeatedly. Other columns are not read.
     """
     moves, emits = model
-    chunk = F.coalesce(F.floor(F.col("turn") / CHUNK_PARTS), F.lit(-1)).cast("long")
-    lines = lines_of(parts.withColumn("whole", F.xxhash64("text")), "whole").withColumn("chunk", chunk)
-    ordered = F.array_sort(F.collect_list(F.struct("turn", "whole", "line_no", "line", symbol(F.col("line")).alias("symbol"))))
-    chunks = written(lines.groupBy(F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("key"), "conv_id", "chunk").agg(ordered.alias("lines")), shared_folder(parts.sparkSession, "transcripts"))
+    spark, kind = parts.sparkSession, parts.schema["conv_id"].dataType.simpleString()
+    folder = shared_folder(spark, "transcripts")
+    chunks = written(in_chunks(parts), f"{folder}/chunks")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,24 +167,28 @@ def parse_transcripts(parts: DataFrame, model: tuple[np.ndarray, np.ndarray]) ->
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [best_path(np.array(x), moves, emits, a, b) for x, a, b in zip(batch["seen"].to_pylist(), batch["start"].to_pylist(), batch["end"].to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*[batch[c] for c in ("conv_id", "chunk", "lines")], pa.array(paths, pa.list_(pa.int32()))], names=["conv_id", "chunk", "lines", "states"])
+            found = []
+            for lines, start, end in zip(batch["lines"].to_pylist(), batch["start"].to_pylist(), batch["end"].to_pylist(), strict=True):
+                found.append(turns_of(lines, best_path(np.array([x["symbol"] for x in lines]), moves, emits, start, end)))
+            opened = [turns[-1]["number"] + 1 for turns in found]
+            turn = pa.struct([("number", pa.int32()), ("role", pa.int32()), ("said", pa.list_(pa.string()))])
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in ("key", "conv_id", "chunk")], pa.array(opened, pa.int32()), pa.array(found, pa.list_(turn))], names=["key", "conv_id", "chunk", "opened", "turns"])
 
     seen = F.col("lines.symbol").alias("seen")
     scored = chunks.select("key", "chunk", seen).mapInArrow(score, "key string, chunk long, scores array<double>")
     by_transcript = scored.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("chunk", "scores"))).alias("chunks"))
     ends = by_transcript.mapInArrow(choose_ends, "key string, ends array<struct<chunk:long,start:int,end:int>>").select("key", F.inline("ends"))
-    solved = chunks.join(ends, ["key", "chunk"]).select("conv_id", "chunk", F.col("lines.line").alias("lines"), seen, "start", "end")
-    solved = solved.mapInArrow(solve, f"conv_id {chunks.schema['conv_id'].dataType.simpleString()}, chunk long, lines array<string>, states array<int>")
+    solved = chunks.join(ends, ["key", "chunk"]).mapInArrow(solve, f"key string, conv_id {kind}, chunk long, opened int, turns array<struct<number:int,role:int,said:array<string>>>")
+    solved = written(solved, f"{folder}/solved")
 
-    # Even states open a turn; the first line of a chunk opens a row in any case.
-    numbered = solved.select("conv_id", "chunk", "states", F.posexplode("lines").alias("at", "line")).withColumn("state", F.element_at("states", F.col("at") + 1))
-    opened = F.size(F.filter(F.slice("states", F.lit(2), F.col("at")), lambda x: x % 2 == 0))
+    earlier = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = solved.select("key", "chunk", F.coalesce(F.sum("opened").over(earlier), F.lit(0)).alias("before"))
     turns = (
-        numbered.withColumn("turn_no", opened)
-        .groupBy("conv_id", "chunk", "turn_no")
-        .agg(F.array_sort(F.collect_list(F.struct("at", "line", "state"))).alias("found"))
+        solved.select("key", "conv_id", "chunk", F.inline("turns"))
+        .join(before, ["key", "chunk"])
+        .groupBy("key", "conv_id", (F.col("before") + F.col("number")).alias("turn_no"))
+        .agg(F.array_sort(F.collect_list(F.struct("chunk", "role", "said"))).alias("found"))
     )
-    text = F.regexp_replace(F.array_join(F.col("found.line"), "\n"), marker(), "")
-    role = F.element_at(F.array(*[F.lit(role) for role in ROLES]), (F.floor(F.col("found")[0]["state"] / 2) + 1).cast("int"))
-    return turns.select("conv_id", "chunk", "turn_no", role.alias("role"), text.alias("text"), (F.col("found")[0]["state"] % 2 == 1).alias("continued")).withColumn("rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>")))
+    role = F.element_at(F.array(*[F.lit(role) for role in ROLES]), F.col("found")[0]["role"] + 1)
+    text = F.array_join(F.flatten("found.said"), "\n")
+    return turns.select("conv_id", "turn_no", role.alias("role"), text.alias("text")).withColumn("rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>")))
