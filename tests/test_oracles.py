@@ -27,6 +27,7 @@ CASES = {
     "appliance_daily_on_hours": (ej.appliance_daily_on_hours, ej.APPLIANCE_DAILY_ON_HOURS_SQL),
     "hourly_anomalies": (ej.hourly_anomalies, ej.HOURLY_ANOMALIES_SQL),
     "monthly_energy_by_building_type": (ej.monthly_energy_by_building_type, ej.MONTHLY_ENERGY_BY_BUILDING_TYPE_SQL),
+    "area_peak_demand": (ej.area_peak_demand, ej.AREA_PEAK_DEMAND_SQL),
     "epoch_to_local": (mj.epoch_to_local, mj.EPOCH_TO_LOCAL_SQL),
     "hourly_channel_mean": (mj.hourly_channel_mean, mj.HOURLY_CHANNEL_MEAN_SQL),
     "dense_hourly_grid": (mj.dense_hourly_grid, mj.DENSE_HOURLY_GRID_SQL),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattline.catalogue import CSV_MISSING_MARKERS, WEATHER_RAW_COLUMNS
 from wattline.functions.timefn import floor_hour, ntz_seconds, parse_clock
-from wattline.functions.units import digits_to_int, first_unsigned_decimal, is_missing_text
+from wattline.functions.units import digits_to_int, first_unsigned_decimal, is_missing_text, signed_decimal
 
 def one_hour() -> Column:
     return F.expr("INTERVAL 1 HOUR")
@@ -128,6 +128,16 @@ def clean_weather(raw: DataFrame, dew_point_source: str = "dew_point", keep_row_
     return kept.select(F.col("station"), *typed_columns(kept, dew_point_source), *extra)
 
 
+def signed_clean_weather(raw: DataFrame) -> DataFrame:
+    """The rows of :func:`clean_weather` with signed decimal values, so that degrees below zero stay below zero."""
+    kept, measures = clean_rows(raw), ["temperature", "dew_point", "humidity", "wind_speed", "wind_gust", "pressure"]
+    value = {c: signed_decimal(c).alias(c) for c in measures}
+    return kept.select(
+        "station", "Datetime", "hour", value["temperature"], value["dew_point"], value["humidity"],
+        F.col("sky_condition").alias("condition_cat"), F.col("wind").alias("wind_direction_cat"),
+        value["wind_speed"], value["wind_gust"], value["pressure"])
+
+
 def drop_incomplete_rows(raw: DataFrame, markers: list[str] | None = None) -> DataFrame:
     """Rows with every cell present; blanks and missing markers count as missing."""
     markers = CSV_MISSING_MARKERS if markers is None else markers

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wattline.catalogue import FLAGGED, ap, flag
 from wattline.functions.timefn import ntz_seconds
 from wattline.operators.features import add_on_off
+from wattline.operators.periods import steady_periods
 from wattline.plans.common import HOURLY_CTE, WIDE_CTE, hourly, widened
 from wattline.sources.tables import read_table
 
@@ -105,6 +106,26 @@ def monthly_energy_by_building_type(spark: SparkSession, data_dir: str) -> DataF
         F.avg("energy_kwh").alias("mean_daily_kwh"))
 
 
+def area_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the homes around each weather station together draw most power each day, and how far their own peaks coincide.
+
+    Only home-days with all 24 hours count, so that every hour of a day sums the same homes.
+    """
+    hours = widened(spark, data_dir).where(F.col("ap_total").isNotNull()).groupBy("house", F.to_date("datetime").alias("date")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("ap_total").alias("own"), F.collect_list(F.struct("datetime", "ap_total")).alias("hours"))
+    homes = read_table(spark, data_dir, "households").where(F.col("station").isNotNull()).select("house", "station")
+    demand = hours.where("n = 24").join(homes, "house").select("station", "date", "own", F.inline("hours")).groupBy("station", "date", "datetime").agg(
+        F.count(F.lit(1)).alias("n_houses"), F.sum("ap_total").alias("peak_w"), F.sum("own").alias("own_peaks_w"))
+    top = F.max_by(F.struct("n_houses", F.col("datetime").alias("peak_hour"), "peak_w", "own_peaks_w"), F.struct(F.col("peak_w"), -ntz_seconds("datetime")))
+    coincidence = F.when(F.col("own_peaks_w") > 0, F.col("peak_w") / F.col("own_peaks_w"))
+    return demand.groupBy("station", "date").agg(top.alias("top")).select("station", "date", "top.*").withColumn("coincidence", coincidence)
+
+
+def consumption_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady daily energy per home, from its days with all 24 hours."""
+    return steady_periods(daily_energy(spark, data_dir).where(F.col("hours_with_data") == 24))
+
+
 DAILY_ENERGY_SQL = "WITH " + HOURLY_CTE + """
 SELECT house, hour_start::DATE AS date, sum(ap_mean) / 1000.0 AS energy_kwh, count(*) AS hours_with_data
 FROM hourly WHERE appliance = 'total' AND ap_mean IS NOT NULL GROUP BY ALL"""
@@ -165,3 +186,14 @@ days AS (
 SELECT lower(trim(h.building_type)) AS building_type, date_trunc('month', d.date)::DATE AS month,
        count(*) AS n_house_days, count(DISTINCT d.house) AS n_houses, avg(d.energy_kwh) AS mean_daily_kwh
 FROM days d JOIN households h ON h.house = d.house WHERE d.n = 24 GROUP BY ALL"""
+
+AREA_PEAK_DEMAND_SQL = "WITH " + WIDE_CTE + """,
+days AS (
+  SELECT house, datetime::DATE AS date, max(ap_total) AS own FROM wide GROUP BY ALL HAVING count(ap_total) = 24),
+demand AS (
+  SELECT h.station, d.date, w.datetime, count(*) AS n_houses, sum(w.ap_total) AS peak_w, sum(d.own) AS own_peaks_w
+  FROM days d JOIN households h ON h.house = d.house JOIN wide w ON w.house = d.house AND w.datetime::DATE = d.date
+  WHERE h.station IS NOT NULL GROUP BY ALL)
+SELECT station, date, n_houses, datetime AS peak_hour, peak_w, own_peaks_w,
+       CASE WHEN own_peaks_w > 0 THEN peak_w / own_peaks_w END AS coincidence
+FROM demand QUALIFY row_number() OVER (PARTITION BY station, date ORDER BY peak_w DESC, datetime) = 1"""

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattline.catalogue import FLAGGED, ON_THRESHOLD_W, ap, flag
+from wattline.catalogue import FLAGGED, ON_THRESHOLD_W, ap, flag, power_columns
 from wattline.functions.timefn import ntz_seconds
 from wattline.operators import impute as imp
+from wattline.operators.drift import distribution_distances
 from wattline.operators.features import add_calendar, add_on_off, on_flag
 from wattline.operators.resample import widen_channels
 from wattline.operators.weather import clean_weather
@@ -47,6 +48,13 @@ def hourly_power_with_weather_all_houses(spark: SparkSession, data_dir: str) ->
     return j.select(*[c for c in HOURLY_FEATURES.fieldNames() if not c.startswith("i_")])
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where newly built features are distributed unlike the saved ones, column by column."""
+    return distribution_distances(
+        _features(spark, data_dir), hourly_power_with_weather_all_houses(spark, data_dir),
+        power_columns() + WEATHER_NUMERIC, ["condition_cat", "wind_direction_cat"], work_dir(spark, "feature-drift"))
+
+
 def fill_features(df: DataFrame, strategy: str = "adjacent") -> DataFrame:
     """Fill every numeric non-key column of a feature table, each on its own, per house."""
     return imp.impute(df, imp.numeric_columns(df), keys=["house"], strategy=strategy)

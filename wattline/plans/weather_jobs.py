@@ -10,7 +10,7 @@ from wattline.functions.timefn import floor_hour, parse_clock
 from wattline.functions.units import digits_to_int, first_unsigned_decimal, signed_decimal
 from wattline.operators import weather as wx
 from wattline.operators.features import one_hot
-from wattline.plans.common import WEATHER_PARSED_CTE, merged_clean_weather, samples, work_dir
+from wattline.plans.common import WEATHER_PARSED_CTE, merged_clean_weather, merged_raw_weather, samples, work_dir
 from wattline.sources import pages as pg
 from wattline.sources.meter import valid_path, with_path_parts
 from wattline.sources.tables import read_table
@@ -144,6 +144,11 @@ def merge_weather_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(clean.schema).parquet(f"{out}/clean")
 
 
+def signed_clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean weather of both sources with signed decimal values."""
+    return wx.signed_clean_weather(merged_raw_weather(spark, data_dir))
+
+
 def one_hot_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean exported weather rows with one-hot condition and wind direction."""
     clean = wx.clean_weather(_raw(spark, data_dir)).select("station", "Datetime", "condition_cat",
