@@ -15,6 +15,7 @@ from tests.conftest import data_root
 from wattline.plans import energy_jobs as ej
 from wattline.plans import feature_jobs as fj
 from wattline.plans import meter_jobs as mj
+from wattline.plans import profile_jobs as pj
 from wattline.plans import weather_jobs as wj
 
 CASES = {
@@ -28,6 +29,7 @@ CASES = {
     "hourly_anomalies": (ej.hourly_anomalies, ej.HOURLY_ANOMALIES_SQL),
     "monthly_energy_by_building_type": (ej.monthly_energy_by_building_type, ej.MONTHLY_ENERGY_BY_BUILDING_TYPE_SQL),
     "area_peak_demand": (ej.area_peak_demand, ej.AREA_PEAK_DEMAND_SQL),
+    "house_profile_similarity": (pj.house_profile_similarity, pj.HOUSE_PROFILE_SIMILARITY_SQL),
     "epoch_to_local": (mj.epoch_to_local, mj.EPOCH_TO_LOCAL_SQL),
     "hourly_channel_mean": (mj.hourly_channel_mean, mj.HOURLY_CHANNEL_MEAN_SQL),
     "dense_hourly_grid": (mj.dense_hourly_grid, mj.DENSE_HOURLY_GRID_SQL),

@@ -7,7 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.plans.common import hourly
+from wattline.operators.similar import most_similar
+from wattline.plans.common import HOURLY_CTE, hourly, work_dir
+from wattline.plans.energy_jobs import hourly_load_profile
 
 
 def daily_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +45,24 @@ def cluster_load_profiles(spark: SparkSession, data_dir: str, k: int = 4, seed:
                               lambda acc, x: acc + x))
     return out.select("house", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"), "shape")
 
+
+def house_profile_similarity(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` homes whose daily load shape is most like each home's, by the cosine of their 24 hourly means.
+
+    Homes without data in some hour of the day, or without any power at all, are left out.
+    """
+    total = hourly_load_profile(spark, data_dir).where(F.col("appliance") == "total")
+    profiles = total.groupBy("house").agg(F.array_sort(F.collect_list(F.struct("hour_of_day", "mean_w"))).alias("p"))
+    profiles = profiles.where(F.size("p") == 24).select(F.col("house").alias("id"), F.col("p.mean_w").alias("vector"))
+    similar = most_similar(profiles.where(F.exists("vector", lambda w: w != 0)), k, work_dir(spark, "similar-homes"))
+    return similar.withColumnRenamed("id", "house")
+
+
+HOUSE_PROFILE_SIMILARITY_SQL = "WITH " + HOURLY_CTE + r""",
+means AS (SELECT house, hour(hour_start) AS h, avg(ap_mean) AS w FROM hourly
+          WHERE appliance = 'total' AND ap_mean IS NOT NULL GROUP BY ALL),
+profiles AS (SELECT house, list(w ORDER BY h) AS p FROM means GROUP BY house HAVING count(*) = 24 AND bool_or(w <> 0)),
+pairs AS (SELECT a.house, b.house AS neighbour, list_cosine_similarity(a.p, b.p) AS similarity
+          FROM profiles a JOIN profiles b ON a.house <> b.house)
+SELECT house, row_number() OVER (PARTITION BY house ORDER BY similarity DESC, neighbour) AS rank, neighbour, similarity
+FROM pairs QUALIFY rank <= 5"""
