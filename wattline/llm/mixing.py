@@ -78,20 +78,11 @@ EARLIEST_DEADLINE_FIRST = f"""
 """
 
 
-def interleave(docs: DataFrame, size: Column, block: int = BLOCK_CHARS, weights: Mapping[str, float] | None = None, smoothing: float = SMOOTHING, cycle: int = CYCLE) -> DataFrame:
-    """Give each row of docs its `block` in its source and the block's `position` in the mix.
-
-    size says how much a row counts, such as its characters. Rows of a source are dealt to blocks in
-    an order given by a hash. All rows stay: when a source has run out, the others share its slots by their weights.
-    Sources without a given weight share in with 1 / cycle of the sum of the given ones. Null is a source of its own, and rows of no size are kept.
-    A row longer than a block leaves the positions that it runs over empty.
-    Columns named block or position in docs are replaced. More than MOST_SOURCES sources are an error, as
-    the schedule weighs all of them against each other for each slot.
-    """
-    columns = [c for c in docs.columns if c not in ("block", "position")]
+def placed_rows(docs: DataFrame, size: Column, block: int = BLOCK_CHARS, weights: Mapping[str, float] | None = None, smoothing: float = SMOOTHING, cycle: int = CYCLE) -> DataFrame:
+    """Each row of docs as the struct `row`, so that no column can clash, with its `block` and `position` as in interleave."""
     sized = F.greatest(F.coalesce(size, F.lit(0)), F.lit(0)).cast("long")
-    order = F.xxhash64(*[F.col(c) for c in columns if docs.schema[c].dataType.typeName() not in ("map", "variant")])
-    rows = docs.select(F.struct(*columns).alias("row"), F.col("source").alias("of"), sized.alias("size"), order.alias("order"))
+    order = F.xxhash64(*[F.col(c) for c in docs.columns if docs.schema[c].dataType.typeName() not in ("map", "variant")])
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("source").alias("of"), sized.alias("size"), order.alias("order"))
     sizes = written(
         docs.select("source", sized.alias("size")).groupBy("source").agg(F.greatest(F.sum("size"), F.lit(1)).alias("size"), F.count("*").alias("rows")),
         shared_folder(docs.sparkSession, "source-sizes"),
@@ -117,17 +108,33 @@ def interleave(docs: DataFrame, size: Column, block: int = BLOCK_CHARS, weights:
     numbered = dealt.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0))).join(places, ["number", "part"])
     return (
         numbered.withColumn("block", block_at(F.col("before") + F.col("start")))
-        .select("row.*", "block", F.col("places")[(F.col("block") - F.col("places")[0]["block"]).cast("int")]["position"].alias("position"))
+        .select("row", "block", F.col("places")[(F.col("block") - F.col("places")[0]["block"]).cast("int")]["position"].alias("position"))
     )
 
 
-def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
-    """The rows of docs with their `position` in the mix, sorted by it.
+def interleave(docs: DataFrame, size: Column, **options) -> DataFrame:
+    """Give each row of docs its `block` in its source and the block's `position` in the mix.
+
+    size says how much a row counts, such as its characters; the options are those of placed_rows. Rows of a source are dealt to blocks in
+    an order given by a hash. All rows stay: when a source has run out, the others share its slots by their weights.
+    Sources without a given weight share in with 1 / cycle of the sum of the given ones. Null is a source of its own, and rows of no size are kept.
+    A row longer than a block leaves the positions that it runs over empty.
+    Columns named block or position in docs are replaced. More than MOST_SOURCES sources are an error, as
+    the schedule weighs all of them against each other for each slot.
+    """
+    kept = docs.drop("block", "position")
+    return placed_rows(kept, size, **options).select(*[F.col("row")[c].alias(c) for c in kept.columns], "block", "position")
+
+
+def in_mixed_order(docs: DataFrame, position: str = "position", **options) -> DataFrame:
+    """The rows of docs with their place in the mix as the column that `position` names, sorted by it.
 
-    Files of a written table can be read in another order; the column keeps the place of each row.
+    Files of a written table can be read in another order; the column keeps the place of each row. All
+    other columns stay as they are, whatever their names.
     """
-    mixed = interleave(docs, F.length("text"), **options)
-    return mixed.repartitionByRange("position", "block").sortWithinPartitions("position", "block").drop("block")
+    kept = docs.drop(position)
+    mixed = placed_rows(kept, F.length("text"), **options).repartitionByRange("position", "block").sortWithinPartitions("position", "block")
+    return mixed.select(*[F.col("row")[c].alias(c) for c in kept.columns], F.col("position").alias(position))
 
 
 def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -237,6 +237,22 @@ def near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> Data
     )
 
 
+def without_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
+    """The rows of docs but for near-duplicates, of which one row of each group stays, with all columns.
+
+    Each row is judged by its own text, also where rows share a doc_id or have none. Of rows that share both
+    doc_id and text, one stays. Rows without words all stay.
+    """
+    key = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), least_percent).where("n_shingles > 0")
+    fates = found.groupBy(F.col("doc_id").alias("key")).agg(F.first("kept").alias("kept"), F.count("*").alias("times")).where("not kept or times > 1")
+    fates = written(fates, shared_folder(docs.sparkSession, "fates"))
+    repeated = rows.join(fates.where("kept").select("key"), "key").dropDuplicates(["key"])
+    stay = rows.join(fates.select("key"), "key", "left_anti").unionByName(repeated)
+    return stay.select(*[F.col("row")[c].alias(c) for c in docs.columns])
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document."""
     return near_duplicates(read_corpus(spark, data_dir))
