@@ -17,8 +17,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, linked from a similarity of 0.8 on."""
-    copies = near_duplicates.near_duplicates(docs, least_percent=80).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return near_duplicates.without_near_duplicates(docs, least_percent=80)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_folder: str | None = None) -> DataFrame:
@@ -27,14 +26,14 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_fo
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the documents a position, by which sources take turns by their smoothed sizes."""
-    return mixing.in_mixed_order(docs)
+    """Give the documents a mix_position, by which sources take turns by their smoothed sizes."""
+    return mixing.in_mixed_order(docs, "mix_position")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts; each keeps its position in the mix."""
+    """Encode the texts; each keeps its place in the mix as `position`."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY)
-    return byte_pairs.encode_texts(spark, docs, vocabulary, ids=True, more=["position"])
+    return byte_pairs.encode_texts(spark, docs, vocabulary, ids=True, more=["mix_position"]).withColumnRenamed("mix_position", "position")
 
 
 STAGES = [
