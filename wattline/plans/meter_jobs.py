@@ -99,16 +99,16 @@ def bad_reason() -> Column:
             .when(ap == FAULT_VALUE_W, "fault"))
 
 
-def quarantine_bad_readings(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+def quarantine_bad_readings(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, out: str | None = None) -> DataFrame:
     """Split samples by usable active power: good ones to the staged store, bad ones to quarantine.
 
-    Bad means missing/NaN, negative, or the meter's fault value 99999.99. The
-    counts per reason are written beside the quarantine table.
+    Bad means missing/NaN, negative, or the meter's fault value 99999.99. Writes ``staged``, ``bad`` and the
+    ``counts`` per reason under ``out`` (a fresh folder of the checkpoint storage by default). Good
+    samples whose path names no house, day and channel have no place in the store and go to ``malformed``.
     """
     readings = read_table(spark, data_dir, "meter_readings").withColumn("reason", bad_reason())
-    out = work_dir(spark, "quarantine")
-    meter.write_staged(meter.label_samples(readings.where(F.col("reason").isNull()).drop("reason"), tz),
-                       f"{out}/staged")
+    out = out or work_dir(spark, "quarantine")
+    meter.ingest(readings.where(F.col("reason").isNull()).drop("reason"), f"{out}/staged", f"{out}/malformed", tz)
     bad = readings.where(F.col("reason").isNotNull())
     bad.write.mode("overwrite").parquet(f"{out}/bad")
     spark.read.parquet(f"{out}/bad").groupBy("reason").count().write.mode("overwrite").parquet(f"{out}/counts")
