@@ -33,7 +33,9 @@ def cluster_load_profiles(spark: SparkSession, data_dir: str, k: int = 4, seed:
     Returns each home's cluster, its distance to the cluster centre and its
     shape; k-means runs distributed, so the number of homes is not bounded.
     """
-    shapes = daily_shapes(spark, data_dir).withColumn("features", array_to_vector("shape")).cache()
+    folder, shapes = work_dir(spark, "daily-shapes"), daily_shapes(spark, data_dir)
+    shapes.write.parquet(folder)  # k-means reads them many times
+    shapes = spark.read.schema(shapes.schema).parquet(folder).withColumn("features", array_to_vector("shape"))
     n = shapes.count()
     if n == 0:
         return shapes.select("house", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"), "shape").limit(0)
