@@ -105,3 +105,11 @@ def test_hourly_bins_and_grid(spark):
     assert grid == {0: 15.0, 1: None, 2: 40.0}
     wide = widen_channels(s).collect()
     assert sorted(r["datetime"].hour for r in wide) == [0, 1, 2]
+
+
+def test_filters_on_path_parts_stay_short(spark):
+    path = F.concat(F.col("id").cast("string"), F.lit("/20211101/01_TV"))
+    df = spark.range(1).select(path.alias("file_path"), F.lit(0).alias("timestamp"), F.lit(1.0).alias("active_power"), F.lit(0.0).alias("reactive_power"))
+    late = label_samples(df).where(F.to_date("ts") != F.col("date"))
+    assert len(late._jdf.queryExecution().optimizedPlan().toString()) < 4000
+    assert late.count() == 1

@@ -47,18 +47,17 @@ def appliance_label(channel_no: Column, name: Column, overrides: dict[str, str]
 VALID_PATH = r"^[^/]+/[0-9]{8}/[0-9]{2}_[^/]*$"
 
 
-def valid_path(file_path: Column | str = "file_path") -> Column:
-    """True for paths of three segments with a real ``yyyyMMdd`` day and a two-digit channel.
+def directory_day(file_path: Column) -> Column:
+    """The second segment of a path read as a ``yyyyMMdd`` day, or NULL."""
+    text = F.substring_index(F.substring_index(file_path, "/", 2), "/", -1)
+    iso = F.concat(text.substr(1, 4), F.lit("-"), text.substr(5, 2), F.lit("-"), text.substr(7, 2))
+    return F.when(file_path.rlike("^[^/]*/(?!0000)[0-9]{8}(?:/|\\z)"), iso.try_cast("date"))
 
-    Written directly over the raw path, so it stays small when Spark pushes a
-    filter on it down to the scan; one anchored regular expression and one
-    date parse were measured cheaper than the equivalent chain of substring
-    checks.
-    """
+
+def valid_path(file_path: Column | str = "file_path") -> Column:
+    """True for paths of three segments with a real ``yyyyMMdd`` day and a two-digit channel."""
     p = F.col(file_path) if isinstance(file_path, str) else file_path
-    day_text = F.substring_index(F.substring_index(p, "/", 2), "/", -1)
-    real_day = F.try_to_timestamp(day_text, F.lit("yyyyMMdd")).isNotNull()
-    return F.coalesce(p.rlike(VALID_PATH) & real_day, F.lit(False))
+    return F.coalesce(p.rlike(VALID_PATH) & directory_day(p).isNotNull(), F.lit(False))
 
 
 def with_path_parts(df: DataFrame, file_path: str = "file_path",
@@ -71,39 +70,21 @@ def with_path_parts(df: DataFrame, file_path: str = "file_path",
     ``.`` or the end. Parts a path lacks are NULL. ``valid`` is true only for paths of
     exactly three segments with a real date and a two-digit channel number.
 
-    This runs once per sample row, so it uses plain string functions (no
-    regular expressions) in small stages that each compute a part once.
+    This runs once per sample row. Each part is a short expression over the path alone, since Spark
+    copies it into every filter on that part.
     """
-    c = F.col
-    out = df.withColumn("_segs", F.split(c(file_path), "/", -1))
-    out = out.withColumns({
-        "_n": F.size("_segs"),
-        "house": F.when(F.size("_segs") >= 2, c("_segs")[0]),
-        "_dt": F.when(F.size("_segs") >= 2, c("_segs")[1]),
-        "_fname": F.when(F.size("_segs") >= 3, c("_segs")[2]),
-    })
-    out = out.withColumns({
-        "_us": F.instr("_fname", "_"),
-        "_y": F.substr("_dt", F.lit(1), F.lit(4)).try_cast("int"),
-        "_m": F.substr("_dt", F.lit(5), F.lit(2)).try_cast("int"),
-        "_d": F.substr("_dt", F.lit(7), F.lit(2)).try_cast("int"),
-    })
-    digits = (F.length("_dt") == 8) & ~c("_dt").rlike("[^0-9]")
-    out = out.withColumns({
-        "channel_no": F.when(c("_us") > 0, F.substring_index("_fname", "_", 1)),
-        "_rest": F.when(c("_us") > 0, F.substr(c("_fname"), c("_us") + 1)),
-        "_first": F.when(digits & c("_m").between(1, 12) & (c("_y") >= 1), F.make_date("_y", "_m", F.lit(1))),
-    })
-    out = out.withColumns({
-        "name": F.substring_index("_rest", ".", 1),
-        "date": F.when(c("_d").between(1, 31) & (c("_d") <= F.dayofmonth(F.last_day("_first"))),
-                       F.date_add("_first", c("_d") - 1)),
-    })
-    out = out.withColumns({
-        "appliance": appliance_label(c("channel_no"), c("name"), overrides),
-        "valid": valid_path(file_path),
-    })
-    return out.drop("_segs", "_n", "_dt", "_fname", "_us", "_y", "_m", "_d", "_rest", "_first")
+    p = F.col(file_path)
+    file_name = F.split_part(p, F.lit("/"), F.lit(3))
+    labelled = F.instr(file_name, "_") > 0
+    channel_no = F.when(labelled, F.substring_index(file_name, "_", 1))
+    name = F.when(labelled, F.substring_index(F.substr(file_name, F.instr(file_name, "_") + 1), ".", 1))
+    return df.withColumns({
+        "house": F.when(F.instr(p, "/") > 0, F.substring_index(p, "/", 1)),
+        "date": directory_day(p),
+        "channel_no": channel_no,
+        "name": name,
+        "valid": valid_path(p),
+    }).withColumn("appliance", appliance_label(F.col("channel_no"), F.col("name"), overrides))
 
 
 def nan_to_null(c: Column | str) -> Column:
