@@ -149,3 +149,18 @@ def test_a_batch_that_stopped_while_replacing_is_restored(spark, scratch):
     assert left.count() == 1
     overwrite_partitions(left.where("id = 2"), table, ["day"], batch_id=4)
     _same(spark.read.schema(rows.schema).parquet(table), rows)
+
+
+def test_a_table_streams_whether_it_is_a_file_or_a_folder(spark, scratch):
+    rows = spark.createDataFrame([("1/20211101/00_total.parquet", i, 1.0, 0.0) for i in range(4)],
+                                 "file_path string, timestamp long, active_power double, reactive_power double")
+    rows.repartition(2).write.parquet(f"{scratch}/folder/meter_readings.parquet")
+    rows.coalesce(1).write.parquet(f"{scratch}/written")
+    part = next(name for name in os.listdir(f"{scratch}/written") if name.endswith(".parquet"))
+    os.makedirs(f"{scratch}/file")
+    os.link(f"{scratch}/written/{part}", f"{scratch}/file/meter_readings.parquet")
+    for kind in ("folder", "file"):
+        out = f"{scratch}/out-{kind}"
+        query = read_stream(spark, f"{scratch}/{kind}", "meter_readings").writeStream.trigger(availableNow=True)
+        run_available(query.option("checkpointLocation", f"{out}/_checkpoint").start(out, "parquet"))
+        _same(spark.read.schema(rows.schema).parquet(out), rows)
