@@ -16,10 +16,11 @@ from tests.conftest import data_root
 from wattline.plans import energy_jobs as ej
 from wattline.plans import meter_jobs as mj
 from wattline.plans import weather_jobs as wj
+from wattline.plans.stream_jobs import streaming_weather_clean
 from wattline.sources import meter
 from wattline.sources.page_store import read_page_table
 from wattline.sources.storage import overwrite_partitions
-from wattline.sources.tables import read_table
+from wattline.sources.tables import WEATHER_PAGES, WEATHER_RAW, read_table
 from wattline.streaming import jobs as sj
 from wattline.streaming.sources import read_stream, run_available
 
@@ -164,3 +165,12 @@ def test_a_table_streams_whether_it_is_a_file_or_a_folder(spark, scratch):
         query = read_stream(spark, f"{scratch}/{kind}", "meter_readings").writeStream.trigger(availableNow=True)
         run_available(query.option("checkpointLocation", f"{out}/_checkpoint").start(out, "parquet"))
         _same(spark.read.schema(rows.schema).parquet(out), rows)
+
+
+def test_weather_streams_from_folders_of_files(spark, scratch):
+    names = [f.name for f in WEATHER_RAW.fields]
+    cells = {"station": "KAAA", "date": "20211101", "temperature": "41 °F", "wind": "N", "sky_condition": "Fair"}
+    raw = spark.createDataFrame([tuple({**cells, "row_no": i, "obs_time": f"{i + 1}:00 AM"}.get(n) for n in names) for i in range(4)], WEATHER_RAW)
+    raw.repartition(2).write.parquet(f"{scratch}/weather_raw.parquet")
+    spark.createDataFrame([], WEATHER_PAGES).write.parquet(f"{scratch}/weather_pages.parquet")
+    assert streaming_weather_clean(spark, scratch).count() == 4
