@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from wattline.plans.feature_jobs import build_features_from_files
+from wattline.plans.feature_jobs import build_feature_table, build_features_from_files
 from wattline.sources.tables import SCHEMAS, read_table
 from wattline.sources.weather_export import EXPORT_HEADERS
 
@@ -35,3 +35,8 @@ def test_features_from_files(spark, three_days):
     homes = read_table(spark, three_days, "households")
     table = build_features_from_files(f"{three_days}/tree", f"{three_days}/export.csv", homes, f"{three_days}/out")
     assert table.count() == 49 and _files(spark, f"{three_days}/out/staged") == 1
+
+
+def test_feature_table(spark, three_days):
+    table = build_feature_table(spark, three_days, f"{three_days}/out")
+    assert table.count() == 49 and _files(spark, f"{three_days}/out/staged") == 1
