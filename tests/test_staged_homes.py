@@ -7,6 +7,7 @@ import os
 import pytest
 
 from wattline.plans.feature_jobs import build_feature_table, build_features_from_files
+from wattline.plans.meter_jobs import load_staged_house
 from wattline.sources.tables import SCHEMAS, read_table
 from wattline.sources.weather_export import EXPORT_HEADERS
 
@@ -40,3 +41,8 @@ def test_features_from_files(spark, three_days):
 def test_feature_table(spark, three_days):
     table = build_feature_table(spark, three_days, f"{three_days}/out")
     assert table.count() == 49 and _files(spark, f"{three_days}/out/staged") == 1
+
+
+def test_staged_house(spark, three_days):
+    days = load_staged_house(spark, three_days)
+    assert days.count() == 3 and len(days.inputFiles()) == 1

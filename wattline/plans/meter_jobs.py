@@ -57,7 +57,7 @@ def load_staged_house(spark: SparkSession, data_dir: str, houses: list[str] | No
     """Stage the meter table, then read back all days of ``houses`` (default ``['00000']``)."""
     houses = ["00000"] if houses is None else houses
     store = f"{work_dir(spark, 'staged')}/staged"
-    meter.ingest(read_table(spark, data_dir, "meter_readings"), store)
+    meter.ingest(read_table(spark, data_dir, "meter_readings"), store, partition_cols=("house",))
     return meter.load_staged_houses(spark, store, houses)
 
 
