@@ -7,7 +7,8 @@ import os
 import pytest
 
 from wattline.plans.feature_jobs import build_feature_table, build_features_from_files
-from wattline.plans.meter_jobs import load_staged_house
+from wattline.plans.meter_jobs import load_staged_house, quarantine_bad_readings
+from wattline.sources.meter import read_staged
 from wattline.sources.tables import SCHEMAS, read_table
 from wattline.sources.weather_export import EXPORT_HEADERS
 
@@ -46,3 +47,8 @@ def test_feature_table(spark, three_days):
 def test_staged_house(spark, three_days):
     days = load_staged_house(spark, three_days)
     assert days.count() == 3 and len(days.inputFiles()) == 1
+
+
+def test_good_readings(spark, three_days):
+    quarantine_bad_readings(spark, three_days, out=f"{three_days}/out")
+    assert read_staged(spark, f"{three_days}/out/staged").count() == 3 and _files(spark, f"{three_days}/out/staged") == 1

@@ -100,7 +100,7 @@ def bad_reason() -> Column:
 
 
 def quarantine_bad_readings(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, out: str | None = None) -> DataFrame:
-    """Split samples by usable active power: good ones to the staged store, bad ones to quarantine.
+    """Split samples by usable active power: good ones to a staged store by house, bad ones to quarantine.
 
     Bad means missing/NaN, negative, or the meter's fault value 99999.99. Writes ``staged``, ``bad`` and the
     ``counts`` per reason under ``out`` (a fresh folder of the checkpoint storage by default). Good
@@ -108,7 +108,7 @@ def quarantine_bad_readings(spark: SparkSession, data_dir: str, tz: str = DEFAUL
     """
     readings = read_table(spark, data_dir, "meter_readings").withColumn("reason", bad_reason())
     out = out or work_dir(spark, "quarantine")
-    meter.ingest(readings.where(F.col("reason").isNull()).drop("reason"), f"{out}/staged", f"{out}/malformed", tz)
+    meter.ingest(readings.where(F.col("reason").isNull()).drop("reason"), f"{out}/staged", f"{out}/malformed", tz, ("house",))
     bad = readings.where(F.col("reason").isNotNull())
     bad.write.mode("overwrite").parquet(f"{out}/bad")
     spark.read.parquet(f"{out}/bad").groupBy("reason").count().write.mode("overwrite").parquet(f"{out}/counts")
