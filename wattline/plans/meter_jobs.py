@@ -8,7 +8,7 @@ the session's checkpoint storage and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.catalogue import CHANNELS, DEFAULT_TZ
@@ -16,7 +16,7 @@ from wattline.functions.timefn import epoch_ms_to_local, floor_hour, ntz_micros,
 from wattline.operators.features import add_calendar, add_on_off
 from wattline.operators.ranks import values_at_ranks
 from wattline.operators.resample import dense_hourly_grid as _dense
-from wattline.operators.sequence import latest_marked, with_previous
+from wattline.operators.sequence import with_previous
 from wattline.plans.common import HOURLY_CTE, SAMPLES_CTE, WIDE_CTE, hourly, samples, widened, work_dir
 from wattline.sources import meter
 from wattline.sources.tables import read_table, spread
@@ -197,26 +197,36 @@ def appliance_usage_sessions(spark: SparkSession, data_dir: str, threshold: floa
                              max_step_minutes: float = 10.0, tz: str = DEFAULT_TZ) -> DataFrame:
     """Runs of consecutive 'on' samples (power > threshold) with steps of at most ``max_step_minutes``.
 
-    A sample starts a session when it is on and its predecessor is missing,
-    off, or too far back; each on sample belongs to the latest start at or
-    before it. Both lookups run chunked (see ``sequence``), and the final
-    per-session aggregate pre-aggregates before its shuffle, so neither a
-    busy meter nor a device that is always on overloads one task.
+    Samples are shuffled once, by appliance and clock hour. There repeated rows are dropped and
+    each hour is cut into runs. Only an hour's first and last run can be part of a longer session, so these alone are
+    ordered per appliance and joined up; neither a busy meter nor a device that is always on overloads one task.
     """
-    keys = ["house", "appliance"]
-    s = _kept(_deduped_valid(spark, data_dir, tz).select(*keys, "ts", "active_power")
-              .withColumn("on", F.col("active_power") > threshold))
-    with_prev = _kept(with_previous(s, keys, ["ts", "active_power"], ["ts", "on"]))
-    start = F.col("on") & (
-        F.col("prev_ts").isNull() | ~F.col("prev_on")
-        | (seconds_between(F.col("prev_ts"), F.col("ts")) > max_step_minutes * 60))
-    marked = latest_marked(with_prev, keys, ["ts", "active_power"], start, "ts", "session_start")
-    return (
-        marked.where("on")
-        .groupBy(*keys, F.col("session_start").alias("start_ts"))
-        .agg(F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n_samples"),
-             F.avg("active_power").alias("mean_w"))
-    )
+    keys, raw = ["house", "appliance"], ["file_path", "timestamp", "active_power", "reactive_power"]
+    s = samples(spark, data_dir, tz, keep_source=True).where((F.col("appliance") != "total") & F.col("active_power").isNotNull())
+    s = (s.select(*keys, "ts", *raw, floor_hour("ts").alias("_hour")).repartition(*keys, "_hour")
+         .dropDuplicates([*keys, "_hour", "ts", *raw]).withColumn("on", F.col("active_power") > threshold))
+    hour = Window.partitionBy(*keys, "_hour")
+    in_order = hour.orderBy("ts", "active_power")
+    far = lambda before, after: seconds_between(before, after) > max_step_minutes * 60
+    s = s.select("*", F.row_number().over(in_order).alias("_rn"), F.count(F.lit(1)).over(hour).alias("_rows"),
+                 F.lag("on").over(in_order).alias("_prev_on"), F.lag("ts").over(in_order).alias("_prev_ts"))
+    starts = F.col("on") & (F.col("_prev_on").isNull() | ~F.col("_prev_on") | far(F.col("_prev_ts"), F.col("ts")))
+    s = s.withColumn("_run", F.sum(starts.cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    when_on = lambda c: F.when(F.col("on"), F.col(c))
+    runs = _kept(s.groupBy(*keys, "_hour", "_run").agg(
+        F.min(when_on("ts")).alias("start_ts"), F.max(when_on("ts")).alias("end_ts"), F.count(when_on("ts")).alias("n_samples"),
+        F.sum(when_on("active_power")).alias("_sum"), F.max_by("on", "_rn").alias("_ends_on"),
+        (F.min("_rn") == 1).alias("_first"), (F.max("_rn") == F.max("_rows")).alias("_last")))
+    series = Window.partitionBy(*keys).orderBy("_hour", "_run")
+    edges = runs.where(F.col("_first") | F.col("_last")).select(
+        "*", F.lag("_ends_on").over(series).alias("_prev_on"), F.lag("end_ts").over(series).alias("_prev_end"))
+    goes_on = F.col("_first") & F.coalesce(F.col("_prev_on") & ~far(F.col("_prev_end"), F.col("start_ts")), F.lit(False))
+    edges = edges.where("n_samples > 0").withColumn("_start", F.last(F.when(~goes_on, F.col("start_ts")), ignorenulls=True).over(
+        series.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = edges.groupBy(*keys, F.col("_start").alias("start_ts")).agg(
+        F.max("end_ts").alias("end_ts"), F.sum("n_samples").alias("n_samples"), F.sum("_sum").alias("_sum"))
+    inner = runs.where(~F.col("_first") & ~F.col("_last") & (F.col("n_samples") > 0)).select(*joined.columns)
+    return joined.unionByName(inner).select(*keys, "start_ts", "end_ts", "n_samples", (F.col("_sum") / F.col("n_samples")).alias("mean_w"))
 
 
 def switch_events(spark: SparkSession, data_dir: str, threshold: float = 15.0, tz: str = DEFAULT_TZ) -> DataFrame:
