@@ -43,21 +43,32 @@ def appliance_label(channel_no: Column, name: Column, overrides: dict[str, str]
     return name if out is None else out.otherwise(name)
 
 
-# A well-formed meter path: house / 8-digit day / two-digit channel "_" name, with or without a suffix.
-VALID_PATH = r"^[^/]+/[0-9]{8}/[0-9]{2}_[^/]*$"
+# Days of the calendar as ``yyyyMMdd``, years 0001 to 9999: those of every year, then 29 February of leap years.
+CALENDAR_DAY = (
+    r"(?!0000)(?:[0-9]{4}(?:(?:0[13578]|1[02])(?:0[1-9]|[12][0-9]|3[01])|(?:0[469]|11)(?:0[1-9]|[12][0-9]|30)"
+    r"|02(?:0[1-9]|1[0-9]|2[0-8]))|(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)0229)"
+)
+# A well-formed meter path: house / day / two-digit channel "_" name, with or without a suffix.
+VALID_PATH = rf"^[^/]+/{CALENDAR_DAY}/[0-9]{{2}}_[^/]*$"
+
+
+def _second_segment_day(file_path: Column) -> Column:
+    text = F.substring_index(F.substring_index(file_path, "/", 2), "/", -1)
+    return F.concat(text.substr(1, 4), F.lit("-"), text.substr(5, 2), F.lit("-"), text.substr(7, 2)).try_cast("date")
 
 
 def directory_day(file_path: Column) -> Column:
     """The second segment of a path read as a ``yyyyMMdd`` day, or NULL."""
-    text = F.substring_index(F.substring_index(file_path, "/", 2), "/", -1)
-    iso = F.concat(text.substr(1, 4), F.lit("-"), text.substr(5, 2), F.lit("-"), text.substr(7, 2))
-    return F.when(file_path.rlike("^[^/]*/(?!0000)[0-9]{8}(?:/|\\z)"), iso.try_cast("date"))
+    return F.when(file_path.rlike("^[^/]*/(?!0000)[0-9]{8}(?:/|\\z)"), _second_segment_day(file_path))
 
 
 def valid_path(file_path: Column | str = "file_path") -> Column:
-    """True for paths of three segments with a real ``yyyyMMdd`` day and a two-digit channel."""
+    """True for paths of three segments with a real ``yyyyMMdd`` day and a two-digit channel.
+
+    One pattern decides it, since this runs for every sample.
+    """
     p = F.col(file_path) if isinstance(file_path, str) else file_path
-    return F.coalesce(p.rlike(VALID_PATH) & directory_day(p).isNotNull(), F.lit(False))
+    return F.coalesce(p.rlike(VALID_PATH), F.lit(False))
 
 
 def with_path_parts(df: DataFrame, file_path: str = "file_path",
@@ -70,8 +81,7 @@ def with_path_parts(df: DataFrame, file_path: str = "file_path",
     ``.`` or the end. Parts a path lacks are NULL. ``valid`` is true only for paths of
     exactly three segments with a real date and a two-digit channel number.
 
-    This runs once per sample row. Each part is a short expression over the path alone, since Spark
-    copies it into every filter on that part.
+    For samples with valid paths, :func:`label_samples` gives the same parts at less cost.
     """
     p = F.col(file_path)
     file_name = F.split_part(p, F.lit("/"), F.lit(3))
@@ -99,19 +109,23 @@ def label_samples(readings: DataFrame, tz: str = DEFAULT_TZ, keep_source: bool =
     :func:`malformed_rows`). With ``keep_source`` the raw ``file_path`` and
     ``timestamp`` columns are kept for audits.
     """
+    # A valid path has exactly three segments, and its file name starts with two digits and "_".
+    p = F.col("file_path")
+    file_name = F.substring_index(p, "/", -1)
+    channel_no = file_name.substr(1, 2)
     cols = [
-        F.col("house"),
-        F.col("date"),
-        F.col("channel_no"),
-        F.col("appliance"),
+        F.substring_index(p, "/", 1).alias("house"),
+        _second_segment_day(p).alias("date"),
+        channel_no.alias("channel_no"),
+        appliance_label(channel_no, F.substring_index(F.substr(file_name, F.lit(4)), ".", 1)).alias("appliance"),
         epoch_ms_to_local("timestamp", tz).alias("ts"),
         nan_to_null("active_power").alias("active_power"),
         nan_to_null("reactive_power").alias("reactive_power"),
     ]
     if keep_source:
         cols += [F.col("file_path"), F.col("timestamp")]
-    raw = readings.select("file_path", "timestamp", "active_power", "reactive_power").where(valid_path("file_path"))
-    return with_path_parts(raw).select(*cols)
+    raw = readings.select("file_path", "timestamp", "active_power", "reactive_power")
+    return raw.where(valid_path("file_path")).select(*cols)
 
 
 def malformed_rows(readings: DataFrame) -> DataFrame:
