@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pytest
+
 from wattline.sources import meter
 from wattline.sources.tables import METER_READINGS
 
@@ -22,8 +24,9 @@ def test_one_pattern_and_no_zone_lookup_for_each_sample(spark, capsys):
     assert plan.count("rlike") == 1 and "convert_timezone" not in plan
 
 
-def test_one_file_in_each_folder_of_a_home_and_day(spark, tmp_path):
+@pytest.mark.parametrize("ingest", [meter.ingest, meter.ingest_new_files])
+def test_one_file_in_each_folder_of_a_home_and_day(spark, tmp_path, ingest):
     rows = [(f"1/2021110{day}/00_total", 1635724800000, 1.0, None) for day in (1, 2)]
-    meter.ingest_new_files(spark.createDataFrame(rows, METER_READINGS), str(tmp_path))
+    ingest(spark.createDataFrame(rows, METER_READINGS), str(tmp_path))
     folders = list(tmp_path.rglob("date=*"))
     assert len(folders) == 2 and all(len(list(folder.iterdir())) == 1 for folder in folders)
