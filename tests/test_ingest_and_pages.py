@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from wattline.sources import meter, pages
+from wattline.sources.tables import WEATHER_PAGES
 
 
 def _rows(path, *times):
@@ -46,3 +47,8 @@ def test_references_in_cells(spark):
     cells = {"5&nbsp;&ordm;F": "5 ºF", "&#x1F600;&#128512;": "😀😀", "&#176;&#xB0;": "°°", "&amp;lt; &lt;": "&lt; <", "&unknown; &apos;": "&unknown; '", "&#xD800;&#9999999999;": "\ufffd\ufffd"}
     got = {r["x"]: r["y"] for r in spark.createDataFrame([(c,) for c in cells], "x string").select("x", pages.cell_text(F.col("x")).alias("y")).collect()}
     assert got == cells
+
+
+def test_each_cell_of_a_page_is_read_once(spark):
+    rows = pages.extract_observation_rows(spark.createDataFrame([], WEATHER_PAGES))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("</td") == 1

@@ -12,7 +12,7 @@ from wattline.operators.resample import widen_channels
 from wattline.operators.weather import clean_weather
 from wattline.plans.common import merge_raw_weather
 from wattline.plans.feature_jobs import build_features_from_files, features_of
-from wattline.plans.feature_store import HOMES, read_features, update_features
+from wattline.plans.feature_store import HOMES, file_hours, read_features, update_features
 from wattline.sources import meter
 from wattline.sources.runs import RunStore
 from wattline.sources.tables import HOUSEHOLDS, METER_READINGS, WEATHER_PAGES, WEATHER_RAW
@@ -96,6 +96,19 @@ def test_feature_store_follows_its_input(spark, scratch, stopped):
     equal(FILES, [days[0], days[2]])
 
 
+def test_samples_are_added_up_before_they_are_labelled(spark):
+    before_1970 = [("1/19691231/00_total.parquet", -HOUR - 1, 5.0, float("nan")), ("1/19691231/00_total.parquet", -HOUR, 7.0, 1.0)]
+    readings = spark.createDataFrame(sum(FILES, before_1970), METER_READINGS)
+    files = readings.select("file_path").distinct().localCheckpoint()
+    got = file_hours(readings, files, "America/New_York")
+    samples = meter.label_samples(readings, "America/New_York").groupBy("house", "appliance", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"))
+    want = samples.agg(*[f(c).alias(f"{c[0]}p_{n}") for c in ("active_power", "reactive_power") for n, f in (("sum", F.sum), ("n", F.count))])
+    series = ["house", "appliance", "hour_start"]  # two files share a label
+    assert_frames_equal(got.where("house IS NOT NULL").groupBy(*series).agg(*[F.sum(c).alias(c) for c in want.columns if c not in series]), want)
+    labels, sums = got._jdf.queryExecution().optimizedPlan().toString().split("Aggregate", 1)
+    assert "RLIKE" in labels and "RLIKE" not in sums
+
+
 def test_build_from_files_below_an_odd_folder(spark, scratch):
     root = f"{scratch}/my \"meters\" 100%25 'x'"
     for path, *_ in {r[0]: r for f in FILES[:6] for r in f}.values():

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.catalogue import CHANNELS, TOTAL, ap, rp
-from wattline.functions.timefn import floor_hour
+from wattline.functions.timefn import floor_hour, micros_to_ntz
 
 def one_hour() -> Column:
     return F.expr("INTERVAL 1 HOUR")
@@ -106,14 +106,16 @@ def _on_total_grid(per_hour: DataFrame, channels: list[tuple[str, str]]) -> Data
     return densify(bounded.select("house", "datetime", *value_cols), ["house"], "datetime", value_cols)
 
 
-def hourly_sums(samples: DataFrame) -> DataFrame:
-    """Sums and counts of both powers per house, appliance and clock hour.
+def hourly_sums(samples: DataFrame, keys: tuple[str, ...] = ("house", "appliance")) -> DataFrame:
+    """Sums and counts of both powers per series and clock hour; ``micros`` is the local time of a sample as a number.
 
     Unlike means, they can be added up when more samples of an hour arrive later.
     """
-    return samples.groupBy("house", "appliance", floor_hour("ts").alias("hour_start")).agg(
+    hour = F.col("micros") - F.pmod("micros", F.lit(3_600_000_000))
+    sums = samples.groupBy(*keys, hour.alias("micros")).agg(
         F.sum("active_power").alias("ap_sum"), F.count("active_power").alias("ap_n"),
         F.sum("reactive_power").alias("rp_sum"), F.count("reactive_power").alias("rp_n"))
+    return sums.withColumn("hour_start", micros_to_ntz("micros")).drop("micros")
 
 
 def widen_sums(sums: DataFrame, channels: list[tuple[str, str]] | None = None) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattline.catalogue import DEFAULT_TZ
+from wattline.functions.timefn import local_micros
 from wattline.operators.resample import hourly_sums, widen_sums
 from wattline.operators.weather import clean_weather
 from wattline.plans.common import merge_raw_weather
 from wattline.plans.feature_jobs import features_of
-from wattline.sources.meter import label_samples, new_files
+from wattline.sources.meter import nan_to_null, new_files, valid_path, valid_path_labels
 from wattline.sources.runs import RunStore
 from wattline.sources.tables import HOURLY_FEATURES, WEATHER_PAGES, WEATHER_RAW
 
@@ -26,6 +27,19 @@ HOURS = T.StructType([
 HOMES = T.StructType([T.StructField("house", T.StringType())])
 
 
+def file_hours(readings: DataFrame, files: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Hourly sums of the samples of ``files``, labelled with house and appliance; those of malformed paths have no house.
+
+    Samples are added up for each file first. Files are then chosen and labelled by hour instead of by sample, and samples are never
+    shuffled. Rows without a house are kept, since Spark would move a filter on paths back to the samples.
+    """
+    samples = readings.select("file_path", local_micros("timestamp", tz).alias("micros"),
+                              *[nan_to_null(c).alias(c) for c in ("active_power", "reactive_power")])
+    hours = hourly_sums(samples, ("file_path",)).join(files, "file_path", "left_semi")
+    labelled = hours.select(*valid_path_labels("file_path"), *hours.columns)
+    return labelled.withColumn("house", F.when(valid_path("file_path"), F.col("house"))).select(*HOURS.fieldNames())
+
+
 def update_features(store: str, households: DataFrame, readings: DataFrame, weather_raw: DataFrame, weather_pages: DataFrame, tz: str = DEFAULT_TZ) -> None:
     """Add new input to the store and rebuild the homes that it concerns.
 
@@ -35,8 +49,7 @@ def update_features(store: str, households: DataFrame, readings: DataFrame, weat
     """
     runs = RunStore(readings.sparkSession, store)
     files = new_files(readings, runs)
-    added = hourly_sums(label_samples(readings.join(files, "file_path", "left_semi"), tz))
-    added = runs.write("hours", added.select(*HOURS.fieldNames()))
+    added = runs.write("hours", file_hours(readings, files, tz)).where("house IS NOT NULL")
     days = runs.read("weather", WEATHER_RAW).select("station", "date").distinct()
     raw = runs.write("weather", weather_raw.join(days, ["station", "date"], "left_anti").select(*WEATHER_RAW.fieldNames()))
     fetch = ["station", "date", "fetched_at", F.md5("html").alias("digest")]

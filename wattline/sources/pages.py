@@ -59,8 +59,8 @@ def cell_text(cell: Column) -> Column:
     return F.regexp_replace(text, r"^ | $", "")
 
 
-def _cells(fragment_sql: str, tag: str) -> str:
-    return f"regexp_extract_all({fragment_sql}, '(?is)<{tag}\\\\b[^>]*>(.*?)</{tag}\\\\s*>', 1)"
+def _cells(fragment: Column, tag: str) -> Column:
+    return F.regexp_extract_all(fragment, F.lit(rf"(?is)<{tag}\b[^>]*>(.*?)</{tag}\s*>"), F.lit(1))
 
 
 def extract_observation_rows(
@@ -78,28 +78,22 @@ def extract_observation_rows(
     """
     headers = PAGE_HEADERS if headers is None else headers
     missing = PAGE_MISSING_MARKERS if missing is None else missing
-    table = observation_table(F.col("html"), table_class)
-    staged = pages.select(*keep, table.alias("_table")).where(F.col("_table").isNotNull())
+    staged = pages.select(*keep, F.regexp_extract("html", _table_pattern(table_class), 1).alias("_table"))
     body = "coalesce(nullif(regexp_extract(_table, '(?is)<tbody\\\\b[^>]*>(.*)</tbody\\\\s*>', 1), ''), _table)"
     staged = staged.select(
         *keep,
-        F.expr(f"transform({_cells('_table', 'th')}, h -> h)").alias("_heads"),
-        F.expr(f"filter({_cells(body, 'tr')}, r -> r rlike '(?is)<td\\\\b')").alias("_rows"),
-    )
-    staged = staged.select(
-        *keep,
-        F.transform("_heads", cell_text).alias("_heads"),
-        F.posexplode("_rows").alias("row_no", "_row"),
-    )
-    staged = staged.select(
-        *keep, "_heads", F.col("row_no").cast("bigint").alias("row_no"),
-        F.transform(F.expr(_cells("_row", "td")), cell_text).alias("_cells"),
+        F.coalesce(F.transform(_cells(F.col("_table"), "th"), cell_text), F.array()).alias("_heads"),
+        F.expr(f"filter(regexp_extract_all({body}, '(?is)<tr\\\\b[^>]*>(.*?)</tr\\\\s*>', 1), r -> r rlike '(?is)<td\\\\b')").alias("_rows"),
     )
+    # Cells are read before rows are taken apart, and heads are never NULL: Spark would otherwise move the
+    # filter below up to the pages and read all cells again for each of its terms.
+    texts = F.transform("_rows", lambda row: F.transform(_cells(row, "td"), cell_text))
+    rows = staged.select(*keep, "_heads", F.posexplode(texts).alias("row_no", "_cells"))
     values = []
     for header, name in headers:
         pos = F.array_position(F.col("_heads"), F.lit(header)).cast("int") - F.lit(1)
         values.append(F.get(F.col("_cells"), pos).alias(name))
-    rows = staged.select(*keep, "row_no", *values)
+    rows = rows.select(*keep, F.col("row_no").cast("bigint").alias("row_no"), *values)
     ok = None
     for _, name in headers:
         c = F.col(name)
